@@ -1,14 +1,16 @@
 """Landed NDJSON lines: strict parsing, the one known repair, quarantine and typing.
 
-A line is stripped of white space; a blank line yields nothing. The rest is parsed as strict
-JSON (double quotes only, no comments, no NaN, no trailing characters). A line that fails is
-retried once after replacing every ``]}}]}`` with ``]}]}``. Everything runs in the JVM:
-
-* Strictness: Spark's JSON reader accepts trailing characters after a complete document, so
-  the line is wrapped as ``{"v": <line>, "__end__": 0}``. The sentinel field is only reached
-  when the line is exactly one complete JSON value; a syntax error anywhere leaves it NULL.
-* The same parse yields the typed record (``v``) for the entity's schema, so a valid line is
-  parsed once. Value types that do not match the schema only null that field.
+A line is stripped of white space; a blank line yields nothing. The rest must be exactly one
+strict JSON value (double quotes only, no comments, no NaN, no trailing characters). A line
+that fails is retried once after replacing every ``]}}]}`` with ``]}]}``. Everything runs in
+the JVM:
+
+* Strictness: Spark's JSON reader accepts trailing characters after a complete value, so the
+  line is wrapped as ``[<line>,0]`` and read as an array of strings with every lenient option
+  switched off. The line is one complete value exactly when that array has two elements.
+  (Reading straight into a typed record is not strict enough: a type mismatch makes the
+  reader skip ahead and recover from some syntax errors.)
+* The typed record is parsed afterwards, only for valid or repaired lines.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ from pyspark.sql import types as T
 from ridestack import config, schemas
 from ridestack.functions import strip_whitespace, utc_text_to_timestamp
 
-_SENTINEL = "__end__"
-
 # Strict JSON: every lenient option of Spark's reader is switched off.
 STRICT_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -38,46 +38,41 @@ STRICT_JSON_OPTIONS = {
 
 VALID, REPAIRED, INVALID = "valid", "repaired", "invalid"
 
-
-def _wrapped_schema(value_type: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField("v", value_type), T.StructField(_SENTINEL, T.IntegerType())])
+_PAIR = T.ArrayType(T.StringType())
 
 
-def _strict_parse(text: Column, value_type: T.DataType) -> Column:
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{_SENTINEL}":0}}'))
-    return F.from_json(wrapped, _wrapped_schema(value_type), STRICT_JSON_OPTIONS)
+def is_single_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one strict JSON value, False otherwise (never NULL)."""
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(F.size(F.from_json(wrapped, _PAIR, STRICT_JSON_OPTIONS)) == F.lit(2), F.lit(False))
 
 
-def parse_lines(lines: DataFrame, value_type: T.DataType = T.StringType()) -> DataFrame:
-    """Classify landed lines and parse them in one pass.
+def parse_lines(lines: DataFrame, value_type: T.DataType | None = None) -> DataFrame:
+    """Classify landed lines and, when ``value_type`` is given, parse the usable ones.
 
     Input columns: ``file``, ``line_number``, ``text`` plus any others, which are kept.
     Adds ``stripped`` (NULL for blank lines), ``status`` ('valid', 'repaired', 'invalid',
-    NULL for blank lines) and ``record`` (the value parsed with ``value_type``, after repair
-    when repaired; NULL when invalid).
+    NULL for blank lines) and, with ``value_type``, ``record`` (the value read with that
+    type, after repair when repaired; NULL when invalid).
     """
     stripped = strip_whitespace("text")
     step = lines.withColumn("stripped", F.when(stripped != F.lit(""), stripped))
-    step = step.withColumn("_p1", _strict_parse(F.col("stripped"), value_type))
-    ok1 = F.col("_p1").getField(_SENTINEL).isNotNull()
+    step = step.withColumn("_ok1", F.col("stripped").isNotNull() & is_single_json_value(F.col("stripped")))
     repaired_text = F.replace(F.col("stripped"), F.lit(config.DAMAGED_STOPS_END), F.lit(config.REPAIRED_STOPS_END))
-    # The second parse only runs for lines that failed and that the repair changes.
-    step = step.withColumn(
-        "_p2",
-        F.when(
-            F.col("stripped").isNotNull() & ~ok1 & (repaired_text != F.col("stripped")),
-            _strict_parse(repaired_text, value_type),
-        ),
-    )
-    ok2 = F.col("_p2").getField(_SENTINEL).isNotNull()
+    step = step.withColumn("_fixed", F.when(~F.col("_ok1") & (repaired_text != F.col("stripped")), repaired_text))
+    # The second check only runs for lines that failed and that the repair changes.
+    step = step.withColumn("_ok2", F.col("_fixed").isNotNull() & is_single_json_value(F.col("_fixed")))
     status = (
         F.when(F.col("stripped").isNull(), F.lit(None).cast(T.StringType()))
-        .when(ok1, F.lit(VALID))
-        .when(ok2, F.lit(REPAIRED))
+        .when(F.col("_ok1"), F.lit(VALID))
+        .when(F.col("_ok2"), F.lit(REPAIRED))
         .otherwise(F.lit(INVALID))
     )
-    record = F.when(ok1, F.col("_p1").getField("v")).when(ok2, F.col("_p2").getField("v"))
-    return step.withColumn("status", status).withColumn("record", record).drop("_p1", "_p2")
+    step = step.withColumn("status", status)
+    if value_type is not None:
+        usable = F.when(F.col("_ok1"), F.col("stripped")).when(F.col("_ok2"), F.col("_fixed"))
+        step = step.withColumn("record", F.from_json(usable, value_type, STRICT_JSON_OPTIONS))
+    return step.drop("_ok1", "_fixed", "_ok2")
 
 
 def line_status(lines: DataFrame) -> DataFrame:
