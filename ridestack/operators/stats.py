@@ -78,11 +78,11 @@ def box_stats(
 def minmax_scale(df: DataFrame, value: str, out: str = "intensity") -> DataFrame:
     """Add ``(value − min) / (max − min)`` over all rows, 0 everywhere when max = min.
 
-    The minimum and maximum are a one-row aggregate broadcast back to the rows.
+    The minimum and maximum are scalar subqueries; Spark merges them into one aggregate
+    job and inlines both values.
     """
-    bounds = df.agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"))
     v = F.col(value).cast(T.DoubleType())
-    mn = F.col("_mn").cast(T.DoubleType())
-    mx = F.col("_mx").cast(T.DoubleType())
+    mn = df.agg(F.min(value)).scalar().cast(T.DoubleType())
+    mx = df.agg(F.max(value)).scalar().cast(T.DoubleType())
     scaled = F.when(mx == mn, F.lit(0.0)).otherwise((v - mn) / (mx - mn))
-    return df.crossJoin(F.broadcast(bounds)).select(*df.columns, scaled.alias(out))
+    return df.select(*df.columns, scaled.alias(out))

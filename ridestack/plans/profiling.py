@@ -139,11 +139,11 @@ def unpriced_reasons(trip_log: DataFrame) -> DataFrame:
     unpriced = _priced_trips(trip_log).filter(~F.col("_priced")).select("id")
     rows = trip_log.filter(F.length("reason") > 0).join(unpriced, "id", "left_semi")
     grouped = rows.groupBy("reason").agg(F.countDistinct("id").alias("trips_count"))
-    total = grouped.agg(F.sum("trips_count").alias("_total"))
-    pct = round2(F.col("trips_count").cast(T.DecimalType(20, 0)) * F.lit(100) / F.col("_total").cast(T.DecimalType(20, 0)))
+    # The total is a scalar subquery: Spark runs the one-row aggregate once and inlines it.
+    total = grouped.agg(F.sum("trips_count")).scalar()
+    pct = round2(F.col("trips_count").cast(T.DecimalType(20, 0)) * F.lit(100) / total.cast(T.DecimalType(20, 0)))
     return (
-        grouped.crossJoin(F.broadcast(total))
-        .select("reason", "trips_count", pct.alias("pct"))
+        grouped.select("reason", "trips_count", pct.alias("pct"))
         .orderBy(F.col("trips_count").desc(), "reason")
     )
 

@@ -336,18 +336,17 @@ def price_distribution(fact: DataFrame) -> DataFrame:
 
 def trip_completion_stats(fact: DataFrame) -> DataFrame:
     """Per closing reason: trips, average euro price (NULL when any row of the group lacks a
-    price) and the share of closed rows. The total is a one-row aggregate of the grouped
-    result, broadcast back to every group."""
+    price) and the share of closed rows. The total is a scalar subquery over the grouped
+    result, computed once and inlined into every group's row."""
     grouped = closed_rows(fact).groupBy("reason").agg(
         _trips().alias("num_trips"),
         F.when(F.count_if(F.col("price_eur").isNull()) == 0, avg_round2("price_eur")).alias("avg_price_eur"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    total = grouped.agg(F.sum("_rows").alias("_total"))
-    share = F.col("_rows").cast(T.DecimalType(20, 0)) * F.lit(100) / F.col("_total").cast(T.DecimalType(20, 0))
+    total = grouped.agg(F.sum("_rows")).scalar()
+    share = F.col("_rows").cast(T.DecimalType(20, 0)) * F.lit(100) / total.cast(T.DecimalType(20, 0))
     return (
-        grouped.crossJoin(F.broadcast(total))
-        .select("reason", "num_trips", "avg_price_eur", round2(share).alias("pct_total"))
+        grouped.select("reason", "num_trips", "avg_price_eur", round2(share).alias("pct_total"))
         .orderBy(F.col("num_trips").desc_nulls_first(), F.col("reason").asc_nulls_last())
     )
 
