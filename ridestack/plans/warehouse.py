@@ -98,6 +98,16 @@ def load_initial(wh: Warehouse, parsed: Mapping[str, DataFrame], entities: Seque
             wh.store.replace(name, initial_raw(entity, parsed[entity]), schema=schemas.RAW_SCHEMAS[entity])
 
 
+def create_missing_raw_tables(wh: Warehouse, entities: Sequence[str] = config.ENTITIES) -> None:
+    """Create an empty raw table for each entity that has none, so that a warehouse can be
+    started from landed files alone."""
+    for entity in entities:
+        name = RAW_TABLES[entity]
+        if not wh.has(name):
+            schema = schemas.RAW_SCHEMAS[entity]
+            wh.store.replace(name, wh.spark.createDataFrame([], schema), schema=schema)
+
+
 def entity_by_suffix(file_col: str = "file") -> Column:
     """Entity of a landed file from its name suffix (_trip.json, _users.json, ...)."""
     c = F.col(file_col)
@@ -295,9 +305,13 @@ def refresh(
     batch_id: str,
     target: str = "all",
     as_of=None,
+    **landing,
 ) -> DataFrame:
     """Land a batch and rebuild what depends on it.
 
+    ``landing`` is passed on to :func:`ingest_lines` (for instance the source columns and
+    entity of archive members).
+
     ``all`` lands every entity, rebuilds every staging and core table, runs the data tests and
     publishes the report views; it returns the fact. A single entity lands only its own lines
     and rebuilds only its own tables, returning its dimension (or the fact for ``trips``,
@@ -311,7 +325,7 @@ def refresh(
         if missing:
             raise MissingTableError(f"refreshing trips needs the dimensions {missing}")
     entities = config.ENTITIES if target == "all" else (target,)
-    ingest_lines(wh, lines, batch_id, entities=entities)
+    ingest_lines(wh, lines, batch_id, entities=entities, **landing)
     if target == "all":
         result = rebuild_all(wh)
         check(wh)
