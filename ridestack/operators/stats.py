@@ -4,13 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def exact_quantiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per group: ``n`` and the exact quantiles of ``value`` at ``probs``, NULLs ignored.
+
+    A quantile is interpolated linearly between the values at ranks floor(h) and ceil(h),
+    h = p·(n−1), as Spark's ``percentile`` does. Unlike that aggregate, no group's values are
+    gathered in one task, so one group may hold any share of the rows:
+
+    1. equal values are counted, combined map-side, so repeats cost nothing downstream;
+    2. the counted values are range-partitioned on (group, value), so a large group spans
+       many tasks in value order;
+    3. a running count inside each partition plus the counts of the group's earlier
+       partitions (one small row per partition and group) gives each value its rank range;
+    4. a grouped aggregate picks the values whose rank range holds the ranks wanted.
+    """
+    group = list(group)
+    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
+    counts = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*group, F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranged = counts.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group], F.col("_v").asc()).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    running = Window.partitionBy("_pid", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("_pid", *group, "_v", "_c", F.sum("_c").over(running).alias("_run"))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum("_c").alias("_pt"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(c).alias(f"_o_{c}") for c in ["_pid", *group]],
+        F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_pt").over(Window.partitionBy(*group)).alias("_n"),
+    )
+    cond = local["_pid"] == offsets["_o__pid"]
+    for g in group:
+        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
+    ranked = local.join(offsets, cond, "inner").select(
+        *group,
+        "_v",
+        "_n",
+        (F.col("_off") + F.col("_run") - F.col("_c")).alias("_lo"),
+        (F.col("_off") + F.col("_run")).alias("_hi"),
+    )
+    picks = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1).cast(T.DoubleType()) * F.lit(float(p))
+        for side, k in (("a", F.floor(h)), ("b", F.ceil(h))):
+            inside = (k >= F.col("_lo")) & (k < F.col("_hi"))
+            picks.append(F.max(F.when(inside, F.col("_v"))).alias(f"_{side}{i}"))
+    chosen = ranked.groupBy(*group).agg(F.max("_n").alias("n"), *picks)
+    out = [*[F.col(g) for g in group], F.col("n")]
+    for i, (p, name) in enumerate(zip(probs, names)):
+        h = (F.col("n") - 1).cast(T.DoubleType()) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        a, b = F.col(f"_a{i}").cast(T.DoubleType()), F.col(f"_b{i}").cast(T.DoubleType())
+        q = F.when((lo == hi) | (a == b), a).otherwise((hi - h) * a + (h - lo) * b)
+        out.append(q.alias(name))
+    return chosen.select(*out)
+
+
 def box_stats(
     df: DataFrame,
     group: Sequence[str],
@@ -19,9 +85,9 @@ def box_stats(
 ) -> DataFrame:
     """Per group: n, q1, median, q3, whiskers and the number of outliers.
 
-    Quartiles use linear interpolation at position p·(n−1) (Spark's exact ``percentile``, whose
-    partial aggregate keeps one count per distinct value), or ``percentile_approx`` with the
-    given accuracy, whose memory per group is bounded whatever the data size. Whiskers are the
+    Quartiles are exact (:func:`exact_quantiles`, which spreads a large group over many
+    tasks), or come from ``percentile_approx`` with the given accuracy, which keeps a
+    bounded sketch per group in a single aggregate. Whiskers are the
     most extreme values within 1.5 IQR of the quartiles and outliers are the values beyond
     them; both come from a second aggregate over the values joined to their group's fences
     (one row per group, so Spark broadcasts it when small).
@@ -29,16 +95,16 @@ def box_stats(
     group = list(group)
     values = df.select(*group, F.col(value).cast(T.DoubleType()).alias("_v")).filter(F.col("_v").isNotNull())
     if approx_accuracy is None:
-        q = F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in QUARTILES]))
+        quart = exact_quantiles(values, group, "_v", QUARTILES, ["q1", "median", "q3"])
     else:
         q = F.percentile_approx(F.col("_v"), F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
-    quart = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        *group,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+        quart = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+            *group,
+            "n",
+            F.col("_q")[0].alias("q1"),
+            F.col("_q")[1].alias("median"),
+            F.col("_q")[2].alias("q3"),
+        )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *[F.col(g).alias(f"_g_{g}") for g in group],
