@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _ordering_struct(order_by: Sequence[str | Column]) -> Column:
@@ -100,6 +101,12 @@ def scd2_intervals(
     )
 
 
+# The most versions one key may have for a point-in-time lookup to run as an equi-join with the
+# validity interval as a residual condition: each left row is then compared with at most this
+# many versions. Dimensions with a busier key use the bucketed lookup, whose work is linear.
+MAX_VERSIONS_PER_KEY_FOR_RESIDUAL_JOIN = 64
+
+
 def point_in_time_join(
     left: DataFrame,
     dim: DataFrame,
@@ -109,15 +116,21 @@ def point_in_time_join(
     attributes: dict[str, str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    max_versions_per_key: int = MAX_VERSIONS_PER_KEY_FOR_RESIDUAL_JOIN,
 ) -> DataFrame:
     """Left join each row to the dimension version valid at ``at``.
 
     The version matches when ``valid_from <= at < valid_to``, a NULL ``valid_to`` being open.
-    ``attributes`` maps dimension columns to output names. The key equality is always part of
-    the join condition, so Spark plans a hash or sort-merge join with the interval as a residual
-    condition, never a nested loop. Whether the dimension is broadcast is left to Spark's size
-    estimate and adaptive execution, since dimensions grow with the data; a key holding many left
-    rows (such as a placeholder id) is split by adaptive skew-join handling.
+    ``attributes`` maps dimension columns to output names; the result has the left columns
+    followed by the attributes.
+
+    The strategy follows a size check on the dimension (one small aggregate): when no key has
+    more than ``max_versions_per_key`` versions, the lookup is an equi-join on the key with
+    the interval as a residual condition, which Spark runs as a hash or sort-merge join (the
+    dimension is broadcast when Spark's size estimate allows, and adaptive execution splits a
+    left key holding many rows). Otherwise :func:`bucketed_as_of_join` does the same lookup
+    without comparing a row with every version of its key; it needs the non-empty intervals
+    of one key not to overlap, which holds for SCD2 intervals.
     """
     at_col = F.col(at) if isinstance(at, str) else at
     prefix = "_dim_"
@@ -127,6 +140,9 @@ def point_in_time_join(
         F.col(valid_to).alias(prefix + "to"),
         *[F.col(src).alias(prefix + "a_" + out) for src, out in attributes.items()],
     )
+    busiest = d.groupBy(prefix + "key").count().agg(F.max("count")).first()[0] or 0
+    if busiest > max_versions_per_key:
+        return bucketed_as_of_join(left, dim, left_key, dim_key, at_col, attributes, valid_from, valid_to)
     cond = (
         (F.col(left_key) == F.col(prefix + "key"))
         & (F.col(prefix + "from") <= at_col)
@@ -137,3 +153,95 @@ def point_in_time_join(
         *[left[c] for c in left.columns],
         *[F.col(prefix + "a_" + out).alias(out) for out in attributes.values()],
     )
+
+
+# Sort ranks of the rows sharing a (key, day) group in the bucketed lookup: at the same time, the
+# version carried in from an earlier day comes first, then a version starting then, then events.
+_CARRIED, _VERSION, _EVENT = 0, 1, 2
+
+
+def bucketed_as_of_join(
+    left: DataFrame,
+    dim: DataFrame,
+    left_key: str,
+    dim_key: str,
+    at: str | Column,
+    attributes: dict[str, str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """Point-in-time lookup in linear work, for dimensions whose non-empty validity intervals
+    do not overlap within a key.
+
+    The version valid at ``at`` is then the one that started last at or before ``at``,
+    provided ``at`` is before its end. Left rows and versions are grouped by key and calendar
+    day, so a key with many rows spreads over as many tasks as it has days; inside a group a
+    running "last version seen" window in time order finds each row's version. The version
+    in force when a day begins is carried into that day's group from a small table built
+    from the distinct (key, day) pairs of the left rows and the versions alone, so the left
+    rows cross the network once.
+    """
+    at_col = F.col(at) if isinstance(at, str) else at
+    version = F.struct(
+        F.col(valid_from).alias("from"),
+        F.col(valid_to).alias("to"),
+        *[F.col(src).alias(f"a_{out}") for src, out in attributes.items()],
+    )
+    versions = dim.filter(
+        F.col(dim_key).isNotNull()
+        & F.col(valid_from).isNotNull()
+        & (F.col(valid_to).isNull() | (F.col(valid_from) < F.col(valid_to)))
+    ).select(
+        F.col(dim_key).alias("_k"),
+        F.to_date(F.col(valid_from)).alias("_b"),
+        F.col(valid_from).cast(T.TimestampNTZType()).alias("_t"),
+        version.alias("_ver"),
+    )
+    events = left.select(
+        F.struct(*[left[c] for c in left.columns]).alias("_row"),
+        F.col(left_key).alias("_k"),
+        F.to_date(at_col).alias("_b"),
+        at_col.cast(T.TimestampNTZType()).alias("_t"),
+    )
+    ver_type = versions.schema["_ver"].dataType
+    row_type = events.schema["_row"].dataType
+
+    # The version in force at the start of each day that has left rows: the last one that
+    # started on an earlier day. Markers sort before the versions of their own day.
+    days = events.filter(F.col("_k").isNotNull() & F.col("_b").isNotNull()).select("_k", "_b").distinct()
+    marks = days.select("_k", "_b", F.lit(None).cast(T.TimestampNTZType()).alias("_t"), F.lit(0).alias("_o"),
+                        F.lit(None).cast(ver_type).alias("_ver"))
+    starts = versions.select("_k", "_b", "_t", F.lit(1).alias("_o"), "_ver")
+    so_far = Window.partitionBy("_k").orderBy("_b", "_o", "_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (
+        marks.unionByName(starts)
+        .select("_k", "_b", "_o", F.last("_ver", ignorenulls=True).over(so_far).alias("_ver"))
+        .filter((F.col("_o") == 0) & F.col("_ver").isNotNull())
+        .select(
+            F.lit(None).cast(row_type).alias("_row"),
+            "_k",
+            "_b",
+            F.col("_b").cast(T.TimestampNTZType()).alias("_t"),
+            F.lit(_CARRIED).alias("_kind"),
+            "_ver",
+        )
+    )
+    rows = (
+        events.select("_row", "_k", "_b", "_t", F.lit(_EVENT).alias("_kind"), F.lit(None).cast(ver_type).alias("_ver"))
+        .unionByName(versions.select(F.lit(None).cast(row_type).alias("_row"), "_k", "_b", "_t",
+                                     F.lit(_VERSION).alias("_kind"), "_ver"))
+        .unionByName(carried)
+    )
+    in_time = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.select("_row", "_kind", "_t", F.last("_ver", ignorenulls=True).over(in_time).alias("_m")).filter(
+        F.col("_kind") == _EVENT
+    )
+    valid = (
+        F.col("_m").isNotNull()
+        & (F.col("_m.from") <= F.col("_t"))
+        & (F.col("_m.to").isNull() | (F.col("_t") < F.col("_m.to")))
+    )
+    return found.select(
+        *[F.col("_row").getField(c).alias(c) for c in left.columns],
+        *[F.when(valid, F.col("_m").getField(f"a_{out}")).alias(out) for out in attributes.values()],
+    )
