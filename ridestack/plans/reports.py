@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ridestack import config
 from ridestack.functions import avg_round2, exact_decimal, ratio_round2, round2
+from ridestack.operators.stats import exact_quantiles
 
 # ---------------------------------------------------------------------------- row sets
 
@@ -301,34 +302,49 @@ def hotspots_end(fact: DataFrame) -> DataFrame:
     return _hotspots(fact, "end_lat", "end_lon")
 
 
-def _median_eur(eur: F.Column) -> F.Column:
-    """Exact continuous median of two-place euro amounts: the percentile runs on integer cents,
-    whose midpoints are exact in binary, and the result is rounded in decimal."""
-    cents = (eur * F.lit(100)).cast(T.LongType())
-    mid = F.percentile(cents, F.lit(0.5))
-    return round2(mid.cast(T.DecimalType(38, 1)) / F.lit(100))
+def _median_eur(rows: DataFrame, group: str, eur: F.Column) -> DataFrame:
+    """Exact continuous median of two-place euro amounts per group, as ``median_price_eur``.
+
+    The quantile runs on integer cents, whose midpoints are exact in binary, with the
+    distributed :func:`exact_quantiles`; the result is rounded in decimal.
+    """
+    cents = rows.select(F.col(group), (eur * F.lit(100)).cast(T.LongType()).alias("_cents"))
+    mid = exact_quantiles(cents, [group], "_cents", [0.5], ["_mid"])
+    return mid.select(
+        F.col(group).alias("_m_group"),
+        round2(F.col("_mid").cast(T.DecimalType(38, 1)) / F.lit(100)).alias("median_price_eur"),
+    )
 
 
 def price_distribution(fact: DataFrame) -> DataFrame:
     priced = F.col("price").isNotNull()
-    positive = F.when(priced & (F.col("price_eur") > 0), F.col("price_eur"))
+    positive_rows = priced & (F.col("price_eur") > 0)
+    positive = F.when(positive_rows, F.col("price_eur"))
+    closed = closed_rows(fact)
+    measures = closed.groupBy("user_country").agg(
+        _trips().alias("total_trips"),
+        F.countDistinct(F.when(priced, F.col("trip_id"))).alias("trips_with_price"),
+        F.countDistinct(F.when(priced & (F.col("price_eur") == 0), F.col("trip_id"))).alias("trips_with_price_zero"),
+        F.countDistinct(F.when(positive_rows, F.col("trip_id"))).alias("trips_with_price_positive"),
+        avg_round2(positive).alias("avg_price_eur"),
+        round2(F.min(positive)).alias("min_price_eur"),
+        round2(F.max(positive)).alias("max_price_eur"),
+        round2(F.stddev_samp(positive)).alias("stddev_price_eur"),
+    )
+    median = _median_eur(closed.filter(positive_rows), "user_country", F.col("price_eur"))
     return (
-        closed_rows(fact)
-        .groupBy("user_country")
-        .agg(
-            _trips().alias("total_trips"),
-            F.countDistinct(F.when(priced, F.col("trip_id"))).alias("trips_with_price"),
-            F.countDistinct(F.when(priced & (F.col("price_eur") == 0), F.col("trip_id"))).alias(
-                "trips_with_price_zero"
-            ),
-            F.countDistinct(F.when(priced & (F.col("price_eur") > 0), F.col("trip_id"))).alias(
-                "trips_with_price_positive"
-            ),
-            avg_round2(positive).alias("avg_price_eur"),
-            round2(F.min(positive)).alias("min_price_eur"),
-            round2(F.max(positive)).alias("max_price_eur"),
-            _median_eur(positive).alias("median_price_eur"),
-            round2(F.stddev_samp(positive)).alias("stddev_price_eur"),
+        measures.join(median, measures["user_country"].eqNullSafe(median["_m_group"]), "left")
+        .select(
+            "user_country",
+            "total_trips",
+            "trips_with_price",
+            "trips_with_price_zero",
+            "trips_with_price_positive",
+            "avg_price_eur",
+            "min_price_eur",
+            "max_price_eur",
+            "median_price_eur",
+            "stddev_price_eur",
         )
         .orderBy(F.col("total_trips").desc_nulls_first(), F.col("user_country").asc_nulls_last())
     )
