@@ -92,3 +92,11 @@ def test_fact_lookups_agree_on_the_test_tables(spark, data_root, folder):
         residual = point_in_time_join(staged, dim, key, key, at, attrs, max_versions_per_key=10**9)
         bucketed = bucketed_as_of_join(staged, dim, key, key, at, attrs)
         assert _rows(bucketed) == _rows(residual)
+
+
+def test_small_dimensions_keep_the_hash_join(spark, data_root):
+    wh = catalog.built_warehouse(spark, f"{data_root}/sf0.001")
+    staged = wh.table("staging_trips")
+    df = point_in_time_join(staged, wh.table("dim_drivers"), "driver_id", "driver_id", "start_at", {"state": "s"})
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
