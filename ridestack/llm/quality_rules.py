@@ -56,9 +56,12 @@ def _repeated_words(words: Column) -> Column:
             _let(_let(F.sort_array(placed), repeated_starts), covered),
         ).otherwise(F.lit(0).cast("long"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return F.when(F.size(words) >= 3, _let(windows, count)).otherwise(F.lit(0).cast("long"))
+    def windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - 3)
+        hashed = F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+        return F.when(F.size(words) >= 3, _let(hashed, count)).otherwise(F.lit(0).cast("long"))
+
+    return _let(words, windows)
 
 
 def _words(text: Column) -> Column:
