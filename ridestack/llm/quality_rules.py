@@ -20,7 +20,7 @@ SYMBOLS = r"[#*$%&|<>]"
 
 BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 20_000
-MIN_SCORE = -0.15
+MIN_SCORE = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -107,8 +107,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
 
     `trusted` names the trusted documents in its column `key`; it is broadcast, so it must be a
     bounded sample. The raw side counts every document. Counts are summed before the shuffle,
-    and one row per bucket reaches the driver. With one added to each count, an empty table or no
-    trusted document gives ratios of zero.
+    and one row per bucket reaches the driver. The trusted counts start from one count per bucket,
+    dealt out like the corpus, so a few trusted documents say little. An empty table or no trusted
+    document gives ratios of zero.
     """
     marks = trusted.select(F.col(key).alias("_trusted")).distinct()
     words = docs.select(F.col(key).alias("_key"), _words(F.col(text)).alias("_words"))
@@ -119,14 +120,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted"))
         .collect()
     )
-    raw, target = [1] * buckets, [1] * buckets
-    for row in counted:
-        raw[row["bucket"]] += row["raw"]
-        target[row["bucket"]] += row["trusted"]
-    if sum(target) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw)) - math.log(sum(target))
-    return [math.log(t) - math.log(r) + shift for t, r in zip(target, raw, strict=True)]
+    all_raw, all_trusted = sum(r["raw"] for r in counted), sum(r["trusted"] for r in counted)
+    ratios = [0.0] * buckets
+    for row in counted if all_trusted else []:
+        share = row["raw"] / all_raw
+        ratios[row["bucket"]] = math.log((row["trusted"] + buckets * share) / (all_trusted + buckets) / share)
+    return ratios
 
 
 def _likelihood_score(words: Column, log_ratios: list[float], longest: int) -> Column:
