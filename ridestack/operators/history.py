@@ -101,12 +101,6 @@ def scd2_intervals(
     )
 
 
-# The most versions one key may have for a point-in-time lookup to run as an equi-join with the
-# validity interval as a residual condition: each left row is then compared with at most this
-# many versions. Dimensions with a busier key use the bucketed lookup, whose work is linear.
-MAX_VERSIONS_PER_KEY_FOR_RESIDUAL_JOIN = 64
-
-
 def point_in_time_join(
     left: DataFrame,
     dim: DataFrame,
@@ -116,7 +110,6 @@ def point_in_time_join(
     attributes: dict[str, str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    max_versions_per_key: int = MAX_VERSIONS_PER_KEY_FOR_RESIDUAL_JOIN,
 ) -> DataFrame:
     """Left join each row to the dimension version valid at ``at``.
 
@@ -124,13 +117,9 @@ def point_in_time_join(
     ``attributes`` maps dimension columns to output names; the result has the left columns
     followed by the attributes.
 
-    The strategy follows a size check on the dimension (one small aggregate): when no key has
-    more than ``max_versions_per_key`` versions, the lookup is an equi-join on the key with
-    the interval as a residual condition, which Spark runs as a hash or sort-merge join (the
-    dimension is broadcast when Spark's size estimate allows, and adaptive execution splits a
-    left key holding many rows). Otherwise :func:`bucketed_as_of_join` does the same lookup
-    without comparing a row with every version of its key; it needs the non-empty intervals
-    of one key not to overlap, which holds for SCD2 intervals.
+    The lookup is an equi-join on the key with the interval as a residual condition, so adaptive
+    execution splits a left key holding many rows. Each row is compared with the versions of its
+    key; for keys with very many versions, :func:`bucketed_as_of_join` avoids that.
     """
     at_col = F.col(at) if isinstance(at, str) else at
     prefix = "_dim_"
@@ -140,9 +129,6 @@ def point_in_time_join(
         F.col(valid_to).alias(prefix + "to"),
         *[F.col(src).alias(prefix + "a_" + out) for src, out in attributes.items()],
     )
-    busiest = d.groupBy(prefix + "key").count().agg(F.max("count")).first()[0] or 0
-    if busiest > max_versions_per_key:
-        return bucketed_as_of_join(left, dim, left_key, dim_key, at_col, attributes, valid_from, valid_to)
     cond = (
         (F.col(left_key) == F.col(prefix + "key"))
         & (F.col(prefix + "from") <= at_col)

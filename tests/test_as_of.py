@@ -61,7 +61,7 @@ def test_busy_key_matches_the_residual_join(spark):
     ldf = spark.createDataFrame(left, LEFT).repartition(7)
     ddf = spark.createDataFrame(dim, DIM)
     attrs = {"state": "state_at"}
-    residual = point_in_time_join(ldf, ddf, "k", "k", "at", attrs, max_versions_per_key=10**9)
+    residual = point_in_time_join(ldf, ddf, "k", "k", "at", attrs)
     bucketed = bucketed_as_of_join(ldf, ddf, "k", "k", "at", attrs)
     assert bucketed.columns == residual.columns == ["id", "k", "at", "state_at"]
     got, want = _rows(bucketed), _rows(residual)
@@ -69,15 +69,14 @@ def test_busy_key_matches_the_residual_join(spark):
     assert sum(1 for r in want if r[3] is not None) > 1000
 
 
-def test_busy_dimension_switches_to_the_bucketed_lookup(spark):
+def test_planning_a_lookup_starts_no_job(spark):
     base = dt.datetime(2021, 9, 1)
-    dim = _history("a", base, [dt.timedelta(hours=1)] * 5)
-    left = [(1, "a", base + dt.timedelta(minutes=90)), (2, "a", base - dt.timedelta(minutes=1))]
-    ldf, ddf = spark.createDataFrame(left, LEFT), spark.createDataFrame(dim, DIM)
-    fast = point_in_time_join(ldf, ddf, "k", "k", "at", {"state": "s"}, max_versions_per_key=2)
-    plan = fast._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" in plan
-    assert sorted(tuple(r) for r in fast.select("id", "s").collect()) == [(1, "a-1"), (2, None)]
+    dim = spark.createDataFrame(_history("a", base, [dt.timedelta(hours=1)] * 100), DIM)
+    left = spark.createDataFrame([(1, "a", base + dt.timedelta(minutes=90)), (2, "a", base - dt.timedelta(minutes=1))], LEFT)
+    spark.sparkContext.setJobGroup("planning", "planning a lookup")
+    found = point_in_time_join(left, dim, "k", "k", "at", {"state": "s"})
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert sorted(tuple(r) for r in found.select("id", "s").collect()) == [(1, "a-1"), (2, None)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -89,7 +88,7 @@ def test_fact_lookups_agree_on_the_test_tables(spark, data_root, folder):
         (users, "user_id", "start_at", {"locale_country": "c"}),
         (drivers, "driver_id", "updated_at", {"state": "s"}),
     ):
-        residual = point_in_time_join(staged, dim, key, key, at, attrs, max_versions_per_key=10**9)
+        residual = point_in_time_join(staged, dim, key, key, at, attrs)
         bucketed = bucketed_as_of_join(staged, dim, key, key, at, attrs)
         assert _rows(bucketed) == _rows(residual)
 
