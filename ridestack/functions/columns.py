@@ -109,5 +109,10 @@ def avg_round2(c: Column | str) -> Column:
 
 
 def ratio_round2(num: Column, den: Column) -> Column:
-    """num / den rounded to 2 places; NULL when den is NULL or 0."""
-    return F.when(den.isNotNull() & (den != 0), round2(num / den))
+    """num / den rounded once, half away from zero, to 2 places; NULL when den is NULL or 0.
+
+    Decimal division keeps few places, so the quotient is taken in whole hundredths instead.
+    """
+    top, bottom = F.abs(num).cast("decimal(35,9)") * 200, F.abs(den).cast("decimal(35,9)")
+    hundredths = F.call_function("div", top + bottom, bottom * 2)
+    return F.when(den.isNotNull() & (den != 0), F.signum(num) * F.signum(den) * hundredths / 100)
