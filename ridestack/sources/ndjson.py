@@ -43,8 +43,10 @@ _PAIR = T.ArrayType(T.StringType())
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON value, False otherwise (never NULL)."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(F.size(F.from_json(wrapped, _PAIR, STRICT_JSON_OPTIONS)) == F.lit(2), F.lit(False))
+    # A text that closes the list itself breaks the object, and the other way round.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), _PAIR, STRICT_JSON_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')), "end int", STRICT_JSON_OPTIONS)
+    return F.coalesce((F.size(listed) == F.lit(2)) & (member["end"] == F.lit(0)), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, value_type: T.DataType | None = None) -> DataFrame:
