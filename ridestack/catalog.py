@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestack import schemas
-from ridestack.plans import checks, core, dashboard, profiling, reports, staging
+from ridestack.plans import checks, core, dashboard, fleet, profiling, reports, staging
 from ridestack.plans.warehouse import (
     Warehouse,
     append_versions,
@@ -34,7 +34,7 @@ from ridestack.plans.warehouse import (
     refresh,
 )
 from ridestack.sources import archives, ndjson
-from ridestack.sources.tables import PARSED_TABLES, read_landing_archives, read_landing_lines, read_parsed
+from ridestack.sources.tables import PARSED_TABLES, read_landing_archives, read_landing_lines, read_parsed, read_table
 from ridestack.streaming.landing import landing_line_stream, start_trip_landing
 
 # Reference date of the tenure report.
@@ -502,8 +502,13 @@ def stream_landing_trips(spark: SparkSession, folder: str) -> DataFrame:
     lines are read; return the stored table."""
     wh = new_warehouse(spark, "stream")
     load_initial(wh, read_parsed(spark, folder), entities=("trips",))
-    lines = landing_line_stream(spark, folder, glob="landing_lines.parquet")
+    lines = landing_line_stream(spark, f"{folder}/landing_lines.parquet")
     query = start_trip_landing(wh, lines, f"{wh.root}/_checkpoints/landing_trips")
     query.awaitTermination()
     return wh.table("raw_trips")
 
+
+
+def fleet_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver state and car type of every fleet trip event, as they were when the trip started."""
+    return fleet.fleet_attributes(*(read_table(spark, folder, t) for t in ("fleet_log", "fleet_drivers", "fleet_cars")))

@@ -88,6 +88,7 @@ RELATIONS = (
     "driver_state_counts",
     "locale_counts",
     "first_price_per_driver",
+    "fleet_attributes",
 )
 
 # Internal relations that are building blocks, not queries of their own.

@@ -26,16 +26,16 @@ from ridestack.sources.ndjson import conform_records, parse_lines, quarantine_re
 STREAM_REJECTS = "stream_rejects"
 
 
-def landing_line_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = 1
-) -> DataFrame:
-    """Landed lines (file, line_number, text) as a stream of Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(schemas.LANDING_LINES)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def landing_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines (file, line_number, text) as a stream of the Parquet file or folder at ``path``.
+
+    All files that have landed since the last micro-batch make up the next one, so that the first
+    line of a key is found in whatever file it lies; ``files_per_trigger`` bounds their number.
+    """
+    stream = spark.readStream.schema(schemas.LANDING_LINES)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def _apply_batch(wh: Warehouse, token_prefix: str):

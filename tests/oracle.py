@@ -12,7 +12,8 @@ import duckdb
 
 from ridestack.plans.sql import reference_sql
 
-SOURCE_TABLES = ("trip_log", "riders", "drivers", "cars", "landing_lines", "landing_archives")
+SOURCE_TABLES = ("trip_log", "riders", "drivers", "cars", "landing_lines", "landing_archives",
+                 "fleet_log", "fleet_drivers", "fleet_cars")
 
 
 def duckdb_result(folder: str, name: str) -> tuple[list[str], list[tuple]]:

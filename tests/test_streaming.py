@@ -38,13 +38,13 @@ def test_restart_gives_the_same_table_as_one_batch(spark, data_root, tmp_path):
     streamed = _fresh(spark, folder)
     checkpoint = f"{streamed.root}/_checkpoints/trips"
     land(0)
-    source = landing.landing_line_stream(spark, landing_dir + "/*", glob="*.parquet")
+    source = landing.landing_line_stream(spark, landing_dir + "/*")
     landing.start_trip_landing(streamed, source, checkpoint).awaitTermination()
     after_first = streamed.table("raw_trips").count()
     land(1)
     land(2)
     # A new query on the same checkpoint resumes after the files already read.
-    source = landing.landing_line_stream(spark, landing_dir + "/*", glob="*.parquet")
+    source = landing.landing_line_stream(spark, landing_dir + "/*")
     landing.start_trip_landing(streamed, source, checkpoint).awaitTermination()
 
     batch = _fresh(spark, folder)
