@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +34,23 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._io = jvm.org.apache.commons.io.IOUtils
+        self._held: dict[str, dict] | None = None
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Hold back the tables replaced inside the block, and commit them when it ends well.
+
+        Reads through this store see the new content at once; all others see the old tables
+        until then. If the block fails, the new content is given up.
+        """
+        self._held = {}
+        try:
+            yield
+            held, self._held = self._held, None
+            for name, manifest in held.items():
+                self._commit(name, manifest)
+        finally:
+            self._held = None
 
     # ------------------------------------------------------------------ paths and manifests
 
@@ -61,13 +79,15 @@ class TableStore:
             stream.close()
 
     def manifest(self, name: str) -> dict | None:
+        if self._held and name in self._held:
+            return self._held[name]
         numbers = self._manifest_numbers(name)
         if not numbers:
             return None
         return json.loads(self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json"))
 
     def exists(self, name: str) -> bool:
-        return bool(self._manifest_numbers(name))
+        return bool(self._held and name in self._held) or bool(self._manifest_numbers(name))
 
     def _commit(self, name: str, manifest: dict) -> None:
         numbers = self._manifest_numbers(name)
@@ -130,7 +150,11 @@ class TableStore:
         """Write ``df`` as the whole new content of the table and return it read back."""
         schema = schema or df.schema
         segment = self._write_segment(name, df, "parquet", ())
-        self._commit(name, {"format": "parquet", "schema": schema.json(), "segments": [segment], "tokens": []})
+        manifest = {"format": "parquet", "schema": schema.json(), "segments": [segment], "tokens": []}
+        if self._held is None:
+            self._commit(name, manifest)
+        else:
+            self._held[name] = manifest
         return self.read(name)
 
     def append(

@@ -171,13 +171,28 @@ def ingest_lines(
     parsed_frames: list[DataFrame] = []
     appended_frames: list[DataFrame] = []
     persisted: list[DataFrame] = []
+    reject_schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in source]
+        + [T.StructField("line_number", T.LongType()), T.StructField("raw_text", T.StringType())]
+    )
+
+    def keep(name: str, parsed: DataFrame) -> None:
+        """Count the lines, and store the rejects unless this batch already did for this entity."""
+        kept = parsed.select(*source, "line_number", "stripped", "status")
+        parsed_frames.append(kept)
+        wh.store.append(rejects_table, quarantine_rejects(kept, source), schema=reject_schema,
+                        token=f"{batch_id}:{name}", fmt="csv", partition_by=source)
+
+    if set(entities) == set(config.ENTITIES):
+        # Files of no known entity can't be loaded, but their lines are counted and judged.
+        keep("other", parse_lines(tagged.filter(F.col("_entity").isNull())))
     for name in entities:
         parsed = (
             parse_lines(tagged.filter(F.col("_entity") == F.lit(name)), schemas.LINE_SCHEMAS[name])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         persisted.append(parsed)
-        parsed_frames.append(parsed.select(*source, "line_number", "stripped", "status"))
+        keep(name, parsed)
         records = conform_records(parsed, name, source)
         written = append_versions(wh, name, records, batch_id, source)
         if written is not None:
@@ -186,13 +201,6 @@ def ingest_lines(
     parsed_all = parsed_frames[0]
     for p in parsed_frames[1:]:
         parsed_all = parsed_all.unionByName(p)
-    rejects = quarantine_rejects(parsed_all, source)
-    reject_schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in source]
-        + [T.StructField("line_number", T.LongType()), T.StructField("raw_text", T.StringType())]
-    )
-    wh.store.append(rejects_table, rejects, schema=reject_schema, token=batch_id, fmt="csv", partition_by=source)
-
     counts = status_counts(parsed_all, source)
     if appended_frames:
         appended = appended_frames[0]
@@ -326,13 +334,12 @@ def refresh(
             raise MissingTableError(f"refreshing trips needs the dimensions {missing}")
     entities = config.ENTITIES if target == "all" else (target,)
     ingest_lines(wh, lines, batch_id, entities=entities, **landing)
+    # A failed check leaves every rebuilt table as it was.
+    with wh.store.together():
+        result = rebuild_all(wh) if target == "all" else rebuild_entity(wh, target)
+        check(wh, entities)
     if target == "all":
-        result = rebuild_all(wh)
-        check(wh)
         publish_views(wh, as_of)
-        return result
-    result = rebuild_entity(wh, target)
-    check(wh, (target,))
     return result
 
 
