@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _value_bucket(value: Column) -> Column:
+    """A whole number that never falls as the value rises. Finer than 0.4 % of large values, so
+    even a group of many distinct values spreads over many buckets."""
+    x = value.cast(T.DoubleType())
+    size = F.floor(F.log1p(F.abs(x)) * 256)
+    # NaN sorts after infinity, whose bucket is the largest number.
+    return F.when(F.isnan(x), F.lit((1 << 63) - 1)).when(x < 0, -size).otherwise(size)
+
+
 def exact_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -25,10 +34,10 @@ def exact_quantiles(
     gathered in one task, so one group may hold any share of the rows:
 
     1. equal values are counted, combined map-side, so repeats cost nothing downstream;
-    2. the counted values are range-partitioned on (group, value), so a large group spans
-       many tasks in value order;
-    3. a running count inside each partition plus the counts of the group's earlier
-       partitions (one small row per partition and group) gives each value its rank range;
+    2. the counted values of a group are split into buckets in value order, so a large group
+       spans many tasks; the bucket depends on the value alone;
+    3. a running count inside each bucket plus the counts of the group's earlier buckets (one
+       small row per bucket) gives each value its rank range;
     4. a grouped aggregate picks the values whose rank range holds the ranks wanted.
     """
     group = list(group)
@@ -37,20 +46,18 @@ def exact_quantiles(
         df.filter(F.col(value).isNotNull())
         .groupBy(*group, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", _value_bucket(F.col("_v")))
     )
-    ranged = counts.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group], F.col("_v").asc()).withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    running = Window.partitionBy("_pid", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select("_pid", *group, "_v", "_c", F.sum("_c").over(running).alias("_run"))
-    totals = ranged.groupBy("_pid", *group).agg(F.sum("_c").alias("_pt"))
-    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy("_b", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = counts.select("_b", *group, "_v", "_c", F.sum("_c").over(running).alias("_run"))
+    totals = counts.groupBy("_b", *group).agg(F.sum("_c").alias("_pt"))
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(c).alias(f"_o_{c}") for c in ["_pid", *group]],
+        *[F.col(c).alias(f"_o_{c}") for c in ["_b", *group]],
         F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_off"),
         F.sum("_pt").over(Window.partitionBy(*group)).alias("_n"),
     )
-    cond = local["_pid"] == offsets["_o__pid"]
+    cond = local["_b"] == offsets["_o__b"]
     for g in group:
         cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
     ranked = local.join(offsets, cond, "inner").select(

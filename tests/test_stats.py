@@ -69,3 +69,22 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert (b["n"], b["q1"], b["median"], b["q3"], b["whisker_low"], b["whisker_high"], b["n_outliers"]) == (
         1, 5.0, 5.0, 5.0, 5.0, 5.0, 0
     )
+
+
+def test_exact_quantiles_of_many_values_without_exchange_reuse(spark):
+    # A permutation of 0 to 100002, so every quantile is known. Without reuse, the values are
+    # partitioned anew for each side of the rank lookup.
+    values = spark.range(100_003).selectExpr("'all' AS g", "CAST(pmod(id * 7919, 100003) - 50001 AS DOUBLE) AS v")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        row = exact_quantiles(values, ["g"], "v", [0.0, 0.25, 0.5, 1.0]).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == ("all", 100_003, -50001.0, -25000.5, 0.0, 50001.0)
+
+
+def test_exact_quantiles_order_infinities_and_nan(spark):
+    inf, nan = float("inf"), float("nan")
+    values = spark.createDataFrame([("a", v) for v in (nan, inf, -inf, 0.5, -0.5)], SCHEMA)
+    row = exact_quantiles(values, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0]).first()
+    assert tuple(row)[1:6] == (5, -inf, -0.5, 0.5, inf) and math.isnan(row[6])
