@@ -21,10 +21,22 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFESTS = "_manifests"
 
+# Every field is quoted, so blanks at the ends and line breaks inside a text survive.
+_CSV = {
+    "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -117,7 +129,7 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         if m["format"] == "parquet":
             return self.spark.read.schema(schema).parquet(*paths)
-        frames = [self.spark.read.schema(schema).option("header", "true").csv(p) for p in paths]
+        frames = [self.spark.read.schema(schema).options(**_CSV).csv(p).select(*schema.names) for p in paths]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -133,15 +145,18 @@ class TableStore:
     # ------------------------------------------------------------------ writing
 
     def _write_segment(self, name: str, df: DataFrame, fmt: str, partition_by: Sequence[str]) -> str:
+        """Write a new segment. With `partition_by`, each combination of those columns gets a folder
+        with one file; the columns stay in the file, and copies of them name the folder."""
         segment = f"seg-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        copies = {f"of_{c}": F.col(c) for c in partition_by}
+        if copies:
+            df = df.withColumns(copies).repartition(*copies)
+        writer = df.write.mode("errorifexists").partitionBy(*copies)
         path = f"{self._table_dir(name)}/{segment}"
         if fmt == "parquet":
             writer.parquet(path)
         elif fmt == "csv":
-            writer.option("header", "true").csv(path)
+            writer.options(**_CSV).csv(path)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
         return segment
@@ -178,6 +193,8 @@ class TableStore:
             fmt = m["format"]
         elif schema is None:
             schema = df.schema
+        if fmt == "csv":  # its columns are read by their place
+            df = df.select(*schema.names)
         segment = self._write_segment(name, df, fmt, partition_by)
         m = self.manifest(name)
         segments = list(m["segments"]) if m else []

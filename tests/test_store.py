@@ -35,3 +35,15 @@ def test_warehouse_root_is_under_the_shared_folder(spark):
     root = wh_mod.shared_root(spark)
     wh = wh_mod.new_warehouse(spark, "where")
     assert wh.root.startswith(root)
+
+
+def test_text_files_keep_texts_unchanged_in_one_file_per_source(spark):
+    # Made-up broken lines with blanks at the ends, quotes, commas and line breaks.
+    texts = [" blank at both ends ", "carriage\rreturn", "line\nbreak", 'quote ", comma', "back\\slash\\", "tab\t"]
+    rows = [(f"{n % 2}_trip.json", n, text) for n, text in enumerate(texts)]
+    store = wh_mod.new_warehouse(spark, "store-test").store
+    frame = spark.createDataFrame(rows, "file string, line_number long, raw_text string").repartition(4)
+    store.append("r", frame, fmt="csv", partition_by=["file"])
+    stored = store.read("r")
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(rows)
+    assert len(stored.inputFiles()) == 2
