@@ -9,7 +9,6 @@ in parallel. ``binaryFile`` sources cap one archive at 2 GB.
 from __future__ import annotations
 
 import io
-import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -28,9 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MEMBER_PREFIX = "dataset/"
 RESOURCE_FORK_PREFIX = "__MACOSX/"
 
-# Line terminators of the members: \r\n, a lone \r or \n.
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
-
 # Rows handed back to Spark per Arrow batch while unpacking one archive.
 _CHUNK_ROWS = 50_000
 
@@ -39,20 +35,19 @@ def member_lines(data: bytes) -> Iterator[tuple[str, int, str]]:
     """(member name without 'dataset/', 1-based line number, text) for the data members.
 
     Folder entries and resource-fork members are skipped; a final terminator does not start
-    an extra line; blank lines are counted.
+    an extra line; blank lines are counted. A member is unpacked as its lines are read, so it
+    may be much larger than the archive.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         for info in archive.infolist():
             name = info.filename
             if info.is_dir() or name.startswith(RESOURCE_FORK_PREFIX) or not name.startswith(MEMBER_PREFIX):
                 continue
-            text = archive.read(info).decode("utf-8", errors="replace")
-            parts = _LINE_BREAK.split(text)
-            if parts and parts[-1] == "":
-                parts.pop()
             member = name[len(MEMBER_PREFIX):]
-            for number, line in enumerate(parts, start=1):
-                yield member, number, line
+            # The wrapper reads \r\n, a lone \r and \n as line ends, and hands all of them on as \n.
+            with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace") as lines:
+                for number, line in enumerate(lines, start=1):
+                    yield member, number, line.removesuffix("\n")
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
