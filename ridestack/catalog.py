@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack import schemas
+from ridestack import config, schemas
 from ridestack.plans import checks, core, dashboard, fleet, profiling, reports, staging
 from ridestack.plans.warehouse import (
     Warehouse,
@@ -436,15 +437,18 @@ def conform_car_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ndjson.conform_lines(read_landing_lines(spark, folder), "cars")
 
 
-def _loaded_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+def _loaded_warehouse(
+    spark: SparkSession, folder: str, purpose: str, entities: Sequence[str] = config.ENTITIES
+) -> Warehouse:
+    """A new warehouse with the change logs of the entities that the job needs."""
     wh = new_warehouse(spark, purpose)
-    load_initial(wh, read_parsed(spark, folder))
+    load_initial(wh, read_parsed(spark, folder), entities)
     return wh
 
 
 def append_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed trip lines to a freshly loaded raw trip table; return the rows added."""
-    wh = _loaded_warehouse(spark, folder, "append")
+    wh = _loaded_warehouse(spark, folder, "append", ("trips",))
     records = ndjson.conform_lines(read_landing_lines(spark, folder), "trips")
     appended = append_versions(wh, "trips", records, _landing_batch_id(spark, folder, "landing_lines"))
     return appended.select(*schemas.RAW_TRIPS.fieldNames())
@@ -470,7 +474,8 @@ def ingest_landing_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, folder: str, target: str, prebuilt: tuple[str, ...]) -> DataFrame:
-    wh = _loaded_warehouse(spark, folder, f"refresh-{target}")
+    needed = config.ENTITIES if target == "all" else (*prebuilt, target)
+    wh = _loaded_warehouse(spark, folder, f"refresh-{target}", needed)
     for entity in prebuilt:
         rebuild_entity(wh, entity)
     lines = read_landing_lines(spark, folder)

@@ -7,7 +7,8 @@ Layout under one root folder (see :mod:`ridestack.plans.store`):
   appended segments also carry the landed file and line each row came from;
 * ``scd2_*``, ``staging_trips`` - staging tables, replaced on every rebuild;
 * ``dim_*``, ``fact_trips`` - core tables, replaced on every rebuild;
-* ``rejects``, ``archive_rejects`` - quarantined lines, CSV, one folder per landed file.
+* ``rejects``, ``archive_rejects`` - quarantined lines, CSV, one folder per landed file;
+* ``ingest_report`` - line counts per landed batch (``batch_id``) and file, one set per run.
 
 Every step is idempotent: the initial load only fills missing raw tables, appends skip keys
 already stored (and whole batches already committed), and rebuilds recompute from the raw
@@ -211,11 +212,11 @@ def ingest_lines(
         report = counts.withColumn("appended", F.lit(None).cast(T.LongType()))
     report = report.withColumn("appended", F.coalesce(F.col("appended"), F.lit(0).cast(T.LongType())))
     # The report is written so that it survives the persisted parses being released.
-    report_name = f"ingest_report_{hashlib.sha1(batch_id.encode()).hexdigest()[:12]}_{uuid.uuid4().hex[:8]}"
-    out = wh.store.replace(report_name, report.select(*source, "valid", "repaired", "invalid", "appended"))
+    report = report.select(F.lit(batch_id).alias("batch_id"), *source, "valid", "repaired", "invalid", "appended")
+    segment = wh.store.append("ingest_report", report)
     for p in persisted:
         p.unpersist()
-    return out
+    return wh.store.read_segment("ingest_report", segment, report.schema).drop("batch_id")
 
 
 # ---------------------------------------------------------------------------- rebuilding

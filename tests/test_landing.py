@@ -183,6 +183,10 @@ def test_ingest_is_idempotent(spark, loaded):
     third = wh_mod.ingest_lines(wh, lines, "batch-1").collect()
     assert all(r.appended == 0 for r in third)
     assert wh.table("raw_trips").count() == after
+    # Every run's counts stay on record under its batch.
+    report = wh.table("ingest_report").filter(F.col("file") == trip_file)
+    runs = sorted((r.batch_id, r.appended) for r in report.collect())
+    assert runs == [("batch-1", 0), ("batch-1", first[trip_file].appended), ("batch-2", 0)]
     keys = wh.table("raw_trips").groupBy("id", "updated_at").count().filter("count > 1").count()
     assert keys == 0
 
