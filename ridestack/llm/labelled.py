@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,16 +13,19 @@ def in_fold(key, folds: int, fold: int):
 
 
 def sample_keys(labels: DataFrame, key: str, label: str, per_label: int, seed: int = 17) -> DataFrame:
-    """At most `per_label` keys of each label value, chosen by the hash of the key.
+    """About `per_label` keys of each label value, or all keys of a smaller class.
 
-    The choice depends only on the keys and the seed, so a re-run or a lost executor gives the
-    same sample. Rows with a null key or label take no part; a repeated key counts once, with
-    its smallest label.
+    A key is chosen if its hash, as a number from 0 to 1, is below the share that is wanted of its
+    class. So no class is gathered or sorted anywhere, and a re-run or a lost executor gives the
+    same sample. Rows with a null key or label take no part; a repeated key counts once, with its
+    smallest label. Labels are classes, so there are few of them, and their sizes are broadcast.
     """
     known = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(key).alias("key"))
         .agg(F.min(label).alias("label"))
     )
-    order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "key"), "key")
-    return known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+    sizes = known.groupBy(F.col("label").alias("class")).agg(F.count("*").alias("size"))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11).cast("double") / float(1 << 53)
+    sized = known.join(F.broadcast(sizes), F.col("label") == F.col("class"))
+    return sized.where(place * F.col("size") < per_label).select("key", "label")

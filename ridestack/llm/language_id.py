@@ -116,7 +116,7 @@ def train(samples: dict[str, list[str]]) -> LanguageModel:
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
-    """Train on a bounded sample: at most `TRAINING_TEXTS` texts of each language, of up to
+    """Train on a bounded sample: about `TRAINING_TEXTS` texts of each language, of up to
     `TRAINING_CHARS` characters each. Texts without a language take no part."""
     usable = docs.where(F.length(text) <= TRAINING_CHARS)
     chosen = sample_keys(usable, key, language, TRAINING_TEXTS)

@@ -22,7 +22,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 20,000 documents that people judged to be of good quality."""
+    """About 20,000 documents that people judged to be of good quality."""
     good = _table(spark, folder, "labels").where(F.col("quality") == 1)
     return sample_keys(good, "doc_id", "quality", quality.TRUSTED_DOCUMENTS).select(F.col("key").alias("doc_id"))
 

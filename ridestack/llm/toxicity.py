@@ -108,7 +108,7 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 8, epochs: int =
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Train on a bounded sample: at most `TRAINING_TEXTS` labelled texts of each class, of up to
+    """Train on a bounded sample: about `TRAINING_TEXTS` labelled texts of each class, of up to
     `TRAINING_CHARS` characters each."""
     chosen = sample_keys(labels.where(F.col(label).isin(0, 1)), key, label, TRAINING_TEXTS)
     rows = (
