@@ -23,7 +23,7 @@ from ridestack.llm.texts import map_texts
 UNWANTED = ("adult", "bet", "betting", "casino", "escort", "gambling", "jackpot", "pills", "poker", "porn",
             "sex", "slots", "spam", "torrent", "viagra", "warez", "xxx")
 COMMON_IN_HOSTS = ("best", "blog", "buy", "cheap", "click", "deals", "farm", "free", "link", "news", "online", "shop", "store", "web")
-VOCABULARY = 50_000
+VOCABULARY = 200_000  # words and tokens rarer than one in so many are left out, so no more than that can remain
 LONGEST_WORD = 24
 CACHED_NAMES = 200_000
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -81,13 +81,11 @@ class WordSplitter:
 
 
 def fit_splitter(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULARY) -> WordSplitter:
-    """Count the words of all pages; the most frequent `vocabulary` ones reach the driver."""
+    """Count the words of all pages. Those that make up at least one in `vocabulary` reach the driver."""
     words = pages.select(F.explode(F.split(F.lower(F.regexp_replace(html, r"<[^>]*>", " ")), r"[^\p{L}]+")).alias("word"))
-    frequent = (
-        words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    )
-    counts = {row["word"]: row["n"] for row in frequent}
+    counted = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    everything = counted.agg(F.sum("n")).first()[0] or 0
+    counts = {row["word"]: row["n"] for row in counted.where(F.col("n") * vocabulary >= everything).collect()}
     middle = sorted(counts.values())[len(counts) // 2] if counts else 1
     for word in (*UNWANTED, *COMMON_IN_HOSTS):
         counts[word] = max(counts.get(word, 0), middle)
@@ -99,8 +97,8 @@ def fit_splitter(pages: DataFrame, html: str = "html", vocabulary: int = VOCABUL
 def fit_weights(tokens: DataFrame, unwanted: tuple[str, ...] = UNWANTED, vocabulary: int = VOCABULARY) -> tuple[float, dict[str, float]]:
     """Naive Bayes from rows of `tokens`: the prior log-odds of an unwanted page, and those of each token.
 
-    Rows with an unwanted word teach the unwanted class, all others the wanted one. Tokens beyond the
-    most frequent ones say nothing about either.
+    Rows with an unwanted word teach the unwanted class, all others the wanted one. Tokens rarer than one in
+    `vocabulary` say nothing about either.
     """
     marked = tokens.select("tokens", F.arrays_overlap("tokens", F.array(*map(F.lit, unwanted))).alias("bad"))
     rows, bad_rows = marked.agg(F.count("*"), F.count_if("bad")).first()
@@ -109,7 +107,7 @@ def fit_weights(tokens: DataFrame, unwanted: tuple[str, ...] = UNWANTED, vocabul
         .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
     )
     bad, good, kinds = counted.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
-    kept = counted.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(vocabulary).collect()
+    kept = counted.where((F.col("bad") + F.col("good")) * vocabulary >= bad + good).collect()
     base = math.log(good + kinds + 1) - math.log(bad + kinds + 1)
     weights = {row["token"]: math.log(row["bad"] + 1) - math.log(row["good"] + 1) + base for row in kept}
     return math.log(bad_rows + 1) - math.log(rows - bad_rows + 1), {word: max(weights.get(word, 0.0), 8.0) for word in unwanted} | weights
