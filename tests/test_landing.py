@@ -215,9 +215,10 @@ def test_refresh_rejects_unknown_target_before_writing(spark, loaded):
 
 def test_refresh_trips_needs_dimensions(spark, loaded):
     wh, lines = loaded
+    stored = wh.table("raw_trips").count()
     with pytest.raises(wh_mod.MissingTableError):
         wh_mod.refresh(wh, lines, "b", target="trips")
-    assert wh.table("raw_trips").count() == wh.table("raw_trips").count()
+    assert wh.table("raw_trips").count() == stored
     assert not wh.has("staging_trips")
 
 
