@@ -44,8 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that a source's share follows the square root of its size."""
-    counts = source_mixing.source_counts(docs)
-    rates = source_mixing.repetition_rates(counts, source_mixing.tempered_weights(counts))
+    rates = source_mixing.repetition_rates(source_mixing.tempered_weights(source_mixing.source_counts(docs)))
     return source_mixing.mix_sources(docs, rates)
 
 

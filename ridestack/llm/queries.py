@@ -51,8 +51,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, replicated so that a source's share follows the square root of its size."""
     docs = _table(spark, folder, "documents")
-    counts = mixing.source_counts(docs)
-    rates = mixing.repetition_rates(counts, mixing.tempered_weights(counts))
+    rates = mixing.repetition_rates(mixing.tempered_weights(mixing.source_counts(docs)))
     return mixing.mix_sources(docs, rates, copy="copy")
 
 

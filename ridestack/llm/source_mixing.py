@@ -13,34 +13,33 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_NAMED_SOURCES = 1_000
-OTHER = None  # all sources without a weight of their own, and rows without a source
+OTHER = None  # rows without a source; they are weighted like a source of their own
 # Larger rates are drawn as a sum of Poisson numbers of at most this mean, each inverted exactly.
 MAX_STEP_RATE = 16.0
+FEW_SOURCES = 10_000  # up to this many rates are broadcast
 
 
-def source_counts(docs: DataFrame, source: str = "source", most: int = MAX_NAMED_SOURCES) -> dict[str | None, int]:
-    """Documents of each of the `most` largest sources; the rest are counted together as `OTHER`."""
-    counts = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.count("*").alias("n"))
-    largest = counts.where("source IS NOT NULL").orderBy(F.desc("n"), "source").limit(most).collect()
-    named = {row["source"]: row["n"] for row in largest}
-    everything = counts.agg(F.sum("n")).first()[0] or 0
-    return named | {OTHER: everything - sum(named.values())}
+def source_counts(docs: DataFrame, source: str = "source") -> DataFrame:
+    """(source, n): the documents of every source."""
+    return docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.count("*").alias("n")).checkpoint()
 
 
-def tempered_weights(counts: dict[str | None, int], power: float = 0.5) -> dict[str | None, float]:
-    """Target weights in proportion to a power of the counts: 1 keeps the corpus, 0 evens it out."""
-    return {source: n**power for source, n in counts.items() if n}
+def tempered_weights(counts: DataFrame, power: float = 0.5) -> DataFrame:
+    """Add `weight`, in proportion to a power of the counts: 1 keeps the corpus, 0 evens it out."""
+    return counts.withColumn("weight", F.pow("n", F.lit(power)))
 
 
-def repetition_rates(counts: dict[str | None, int], weights: dict[str | None, float], epochs: float = 1.0) -> dict[str | None, float]:
-    """Mean copies of a document of each source, for a mixture `epochs` times the corpus in size.
+def repetition_rates(weighted: DataFrame, epochs: float = 1.0) -> DataFrame:
+    """(source, rate): mean copies of a document of each source, for a mixture `epochs` times the corpus in size.
 
-    Sources with a weight but no documents can't be drawn from; their share goes to the others.
+    `weighted` has the columns source, n and weight. Sources with a weight but no documents can't be drawn
+    from; their share goes to the others.
     """
-    present = {s: w for s, w in weights.items() if counts.get(s)}
-    total, documents = sum(present.values()), sum(counts.values())
-    return {s: (present.get(s, 0.0) / total) * epochs * documents / n if total else 0.0 for s, n in counts.items() if n}
+    present = weighted.where("n > 0")
+    # A decimal sum doesn't depend on the order of its rows, so a re-run finds the same rates.
+    total, documents = present.agg(F.sum(F.col("weight").cast("decimal(38,18)")).cast("double"), F.sum("n")).first()
+    rate = F.col("weight") / F.lit(total) * F.lit(epochs * documents) / F.col("n") if total else F.lit(0.0)
+    return present.select("source", rate.alias("rate"))
 
 
 def _distribution(rate: float) -> list[float]:
@@ -59,21 +58,21 @@ def _uniform(seed: int, *parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11).cast("double") / F.lit(float(1 << 53))
 
 
-def mix_sources(docs: DataFrame, rates: dict[str | None, float], key: str = "doc_id", source: str = "source",
+def mix_sources(docs: DataFrame, rates: DataFrame | dict[str | None, float], key: str = "doc_id", source: str = "source",
                 seed: int = 17, copy: str | None = None) -> DataFrame:
     """The replicated documents in a random order that depends only on the seed.
 
     Columns stay as they are; `copy`, if named, is added and numbers the copies of a document from
-    0. The rates travel with the plan: one entry for each named source, `OTHER` for the rest (zero
-    if absent). Rows that repeat a key draw the same number; rows with a null key or source are
-    drawn like others. An empty table gives an empty table.
+    0. `rates` has one row (source, rate) for each source, or is a dictionary of them; `OTHER` stands for
+    rows without a source, and a source without a rate isn't drawn. Rows that repeat a key draw the same
+    number. An empty table gives an empty table.
     """
-    steps = {s: max(1, math.ceil(r / MAX_STEP_RATE)) for s, r in rates.items()}
-    table = docs.sparkSession.createDataFrame(
-        [(s, steps[s], _distribution(r / steps[s])) for s, r in rates.items() if s is not OTHER],
-        "_source string, _steps int, _distribution array<double>")
-    other = rates.get(OTHER, 0.0)
-    other_steps = max(1, math.ceil(other / MAX_STEP_RATE))
+    if isinstance(rates, dict):
+        rates = docs.sparkSession.createDataFrame(list(rates.items()), "source string, rate double")
+    few = rates.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES
+    steps = F.greatest(F.lit(1), F.ceil(F.col("rate") / MAX_STEP_RATE).cast("int"))
+    table = rates.select(F.col("source").alias("_source"), steps.alias("_steps"),
+                         F.udf(_distribution, "array<double>", useArrow=False)(F.col("rate") / steps).alias("_distribution"))
 
     def draw(step: Column) -> Column:
         at = _uniform(seed, F.col(key), step)
@@ -82,9 +81,7 @@ def mix_sources(docs: DataFrame, rates: dict[str | None, float], key: str = "doc
     count = F.aggregate(F.sequence(F.lit(1), F.col("_steps")), F.lit(0), lambda total, step: total + draw(step))
     number = copy or "_copy"
     drawn = (
-        docs.join(F.broadcast(table), F.col(source).cast("string") == F.col("_source"), "left")
-        .withColumn("_steps", F.coalesce("_steps", F.lit(other_steps)))
-        .withColumn("_distribution", F.coalesce("_distribution", F.array(*map(F.lit, _distribution(other / other_steps)))))
+        docs.join(F.broadcast(table) if few else table, F.col(source).cast("string").eqNullSafe(F.col("_source")))
         .withColumn("_count", count)
         .where("_count > 0")
         .withColumn(number, F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
