@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame | dict[str | None, float], key
     Columns stay as they are; `copy`, if named, is added and numbers the copies of a document from
     0. `rates` has one row (source, rate) for each source, or is a dictionary of them; `OTHER` stands for
     rows without a source, and a source without a rate isn't drawn. Rows that repeat a key draw the same
-    number. An empty table gives an empty table.
+    number. Rows without a key are told apart by their content. An empty table gives an empty table.
     """
     if isinstance(rates, dict):
         rates = docs.sparkSession.createDataFrame(list(rates.items()), "source string, rate double")
@@ -73,19 +73,23 @@ def mix_sources(docs: DataFrame, rates: DataFrame | dict[str | None, float], key
     steps = F.greatest(F.lit(1), F.ceil(F.col("rate") / MAX_STEP_RATE).cast("int"))
     table = rates.select(F.col("source").alias("_source"), steps.alias("_steps"),
                          F.udf(_distribution, "array<double>", useArrow=False)(F.col("rate") / steps).alias("_distribution"))
+    # Maps can't be hashed. For rows with a key the content is null, which leaves a hash as it is.
+    hashed = [c for c, kind in docs.dtypes if "map<" not in kind]
+    content = F.when(F.col(key).isNull(), F.xxhash64(*hashed))
 
     def draw(step: Column) -> Column:
-        at = _uniform(seed, F.col(key), step)
+        at = _uniform(seed, F.col(key), F.col("_content"), step)
         return F.size(F.filter(F.col("_distribution"), lambda p: p <= at))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("_steps")), F.lit(0), lambda total, step: total + draw(step))
     number = copy or "_copy"
     drawn = (
-        docs.join(F.broadcast(table) if few else table, F.col(source).cast("string").eqNullSafe(F.col("_source")))
+        docs.withColumn("_content", content)
+        .join(F.broadcast(table) if few else table, F.col(source).cast("string").eqNullSafe(F.col("_source")))
         .withColumn("_count", count)
         .where("_count > 0")
         .withColumn(number, F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), F.col(number)))
+        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), F.col("_content"), F.col(number)))
     )
     kept = [c for c in docs.columns if c != number] + ([number] if copy else [])
     return drawn.repartition("_order").sortWithinPartitions("_order").select(*kept)
