@@ -34,10 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace live-looking credentials by a mark; every document stays."""
-    found = secret_scan.scan_secrets(docs)
-    live = found.where(F.exists("secrets", lambda s: s["live"])).dropDuplicates(["doc_id"])
-    joined = docs.join(live, "doc_id", "left")
+    """Replace live-looking credentials by a mark; every document stays.
+
+    Equal texts have equal findings, so these are looked up by text. That also serves documents without an id.
+    """
+    marked = docs.withColumn("_digest", F.sha2("text", 256))
+    found = secret_scan.scan_secrets(marked, key="_digest")
+    live = found.where(F.exists("secrets", lambda s: s["live"])).dropDuplicates(["_digest"])
+    joined = marked.join(live, "_digest", "left")
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("secrets")))
     return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -74,3 +74,11 @@ def test_stages_accept_an_empty_table(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_credentials_of_documents_without_an_id_are_redacted(spark, data_root):
+    # Credentials made up for the test.
+    rows = [(None, "password = 'hunter2hunter2'", "a", 0), (None, "nothing here", "a", 0), (1, "token = abcdefabcdef99", "b", 0), (1, None, "b", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    texts = [r["text"] for r in corpus_pipeline.redact_secrets(spark, docs, data_root).collect()]
+    assert sorted(map(str, texts)) == ["<secret>", "<secret>'", "None", "nothing here"]
