@@ -22,6 +22,7 @@ from ridestack.llm.texts import map_texts
 # Words of hosts and paths that mark unwanted pages, and plain words that often stand beside them.
 UNWANTED = ("adult", "bet", "betting", "casino", "escort", "gambling", "jackpot", "pills", "poker", "porn",
             "sex", "slots", "spam", "torrent", "viagra", "warez", "xxx")
+LISTED_SCORE = 8.0  # log-odds that a URL with such a word has at least, however rare the word is
 COMMON_IN_HOSTS = ("best", "blog", "buy", "cheap", "click", "deals", "farm", "free", "link", "news", "online", "shop", "store", "web")
 VOCABULARY = 200_000  # words and tokens rarer than one in so many are left out, so no more than that can remain
 LONGEST_WORD = 24
@@ -73,11 +74,12 @@ class WordSplitter:
         return self.cache[name]
 
     def tokens(self, url: str) -> list[str]:
-        """Words of the host's names, without its top-level domain, and of the path; numbers are one token."""
+        """Words of the host's names, without its top-level domain, and of the path, these after a `/`; numbers are one token."""
         host, _, path = url.partition("/")
         names = [part for label in host.split(".")[:-1] for part in re.findall(r"[^\W\d_]+|\d+", label)]
-        words = [word for name in names for word in (["0"] if name.isdigit() else self.split(name))]
-        return words + ["/" + ("0" if part.isdigit() else part.lower()) for part in re.findall(r"[^\W\d_]+|\d+", path)]
+        parts = re.findall(r"[^\W\d_]+|\d+", path.lower())
+        in_host, in_path = ([word for name in some for word in (["0"] if name.isdigit() else self.split(name))] for some in (names, parts))
+        return in_host + ["/" + word for word in in_path]
 
 
 def fit_splitter(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULARY) -> WordSplitter:
@@ -94,13 +96,18 @@ def fit_splitter(pages: DataFrame, html: str = "html", vocabulary: int = VOCABUL
     return WordSplitter(costs, max(costs.values()) + 1)
 
 
+def in_tokens(words: tuple[str, ...]) -> list[str]:
+    """The tokens that stand for the words in hosts and in paths."""
+    return [*words, *("/" + word for word in words)]
+
+
 def fit_weights(tokens: DataFrame, unwanted: tuple[str, ...] = UNWANTED, vocabulary: int = VOCABULARY) -> tuple[float, dict[str, float]]:
     """Naive Bayes from rows of `tokens`: the prior log-odds of an unwanted page, and those of each token.
 
     Rows with an unwanted word teach the unwanted class, all others the wanted one. Tokens rarer than one in
     `vocabulary` say nothing about either.
     """
-    marked = tokens.select("tokens", F.arrays_overlap("tokens", F.array(*map(F.lit, unwanted))).alias("bad"))
+    marked = tokens.select("tokens", F.arrays_overlap("tokens", F.array(*map(F.lit, in_tokens(unwanted)))).alias("bad"))
     rows, bad_rows = marked.agg(F.count("*"), F.count_if("bad")).first()
     counted = (
         marked.select("bad", F.explode("tokens").alias("token")).groupBy("token")
@@ -110,14 +117,14 @@ def fit_weights(tokens: DataFrame, unwanted: tuple[str, ...] = UNWANTED, vocabul
     kept = counted.where((F.col("bad") + F.col("good")) * vocabulary >= bad + good).collect()
     base = math.log(good + kinds + 1) - math.log(bad + kinds + 1)
     weights = {row["token"]: math.log(row["bad"] + 1) - math.log(row["good"] + 1) + base for row in kept}
-    return math.log(bad_rows + 1) - math.log(rows - bad_rows + 1), {word: max(weights.get(word, 0.0), 8.0) for word in unwanted} | weights
+    return math.log(bad_rows + 1) - math.log(rows - bad_rows + 1), weights
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, host, path, rule, score, verdict) of every row.
 
     A rule maps a host and path, like `example.com/en/`, to `allow` or `block`. Where no rule fits,
-    the verdict is `block` if the log-odds `score` are positive. A URL without tokens, such as a null
+    the verdict is `block` if the log-odds `score` are positive, as they are for every URL with an unwanted word. A URL without tokens, such as a null
     one, has the prior odds. Repeated rows are judged alike.
     """
     host, path = split_url(F.col(url))
@@ -128,9 +135,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
                        {"tokens": pa.list_(pa.string())})
     model = pages.sparkSession.sparkContext.broadcast(fit_weights(tokens))
 
+    listed = set(in_tokens(UNWANTED))
+
     def score(urls: list[str]) -> dict[str, list]:
         prior, weights = model.value
-        return {"score": [prior + sum(weights.get(t, 0.0) for t in splitter.value.tokens(u)) for u in urls]}
+        scores = []
+        for tokens in map(splitter.value.tokens, urls):
+            odds = prior + sum(weights.get(t, 0.0) for t in tokens)
+            scores.append(odds if listed.isdisjoint(tokens) else max(odds, LISTED_SCORE))
+        return {"score": scores}
 
     judged = map_texts(whole, "url", score, {"score": pa.float64()}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda rest, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(rest), rules,
