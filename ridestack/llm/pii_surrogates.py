@@ -28,11 +28,24 @@ NAMES = {
     },
 }
 TITLE = "(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\b\.?"
+# Between two digits of a telephone number stands at most one of these.
+GAP = "[ ./-]?"
+PHONES = (
+    # International: + and 8 to 15 digits, the area code perhaps in brackets.
+    rf"(?<![\d+])\+(?=(?:[ ./()-]{{0,2}}\d){{8}})\d{{1,3}}(?:{GAP}\(\d{{1,5}}\))?(?:{GAP}\d){{3,11}}\d(?!\d)",
+    # National with a leading 0, but neither a date nor the end of another number.
+    rf"(?<![\w+])(?<!\d[.,/:-])(?!\d\d[./-]\d\d[./-]\d{{4}})00?[1-9](?:{GAP}\d){{6,11}}\d(?!\d)",
+    # National with the area code in brackets, which is not a year.
+    rf"(?<![\d+])(?!\((?:1[89]|20)\d\d\))\(\d{{2,5}}\){GAP}\d(?:{GAP}\d){{4,8}}\d(?!\d)",
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\d)",
+)
+# What a telephone number keeps: its country code, or the zeros before an area code.
+DIALLED_FIRST = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0+)"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:([ -]?)\d{4})(?:[ -]?\d{4}){1,2}(?:[ -]?\d{1,3})?(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?!\d)",
+    "phone": "|".join(PHONES),
     "name": rf"\b{TITLE} \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
@@ -45,7 +58,7 @@ def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (
         F.when(entity.contains("@"), "email").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-        .when(digits == 0, "name").when((digits >= 12) & ~entity.startswith("+") & ~entity.startswith("("), "card")
+        .when(digits == 0, "name").when((digits >= 12) & ~entity.rlike("^[+(0]"), "card")
         .otherwise("phone")
     )
 
@@ -104,13 +117,13 @@ def _name(entity: Column, stream: Column) -> Column:
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity, in the entity's own format.
 
-    Cards keep their first digit and telephone numbers their country code; an e-mail address keeps
+    Cards keep their first digit and telephone numbers their country code or leading zeros; an e-mail address keeps
     its top-level domain, and all parts of an IP address stay in range.
     """
     kind, stream = _kind(entity), _bytes(key, identity(entity), attempt)
     digits = F.regexp_replace(entity, r"\D", "")
     # Numbers are respelt without punctuation, then put back into the punctuation of the entity.
-    kept = F.when(kind == "card", F.lit(1)).otherwise(F.length(F.regexp_replace(F.regexp_extract(entity, r"^\+\d{1,3}", 0), r"\D", "")))
+    kept = F.when(kind == "card", F.lit(1)).otherwise(F.length(F.regexp_replace(F.regexp_extract(entity, DIALLED_FIRST, 0), r"\D", "")))
     fresh = _respell(digits, stream, kept)
     shape = F.filter(F.split(entity, ""), lambda c: c != "")
     filled = F.aggregate(
