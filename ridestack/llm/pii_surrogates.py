@@ -58,13 +58,30 @@ def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (
         F.when(entity.contains("@"), "email").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-        .when(digits == 0, "name").when((digits >= 12) & ~entity.rlike("^[+(0]"), "card")
+        .when(entity.rlike("^[mf] "), "given").when(digits == 0, "name").when((digits >= 12) & ~entity.rlike("^[+(0]"), "card")
         .otherwise("phone")
     )
 
 
+def _title(entity: Column) -> Column:
+    """The title before a name; null for other entities."""
+    return F.when(_kind(entity) == "name", F.regexp_extract(entity, f"^{TITLE}", 0))
+
+
+def parts(entity: Column) -> Column:
+    """What has a surrogate of its own: a person's given name, after an m or f for the gender, and the surname.
+
+    So a person is the same with another title or without the given name. Other entities have one part.
+    """
+    title = _title(entity)
+    words = F.split(F.substr(entity, F.length(title) + 2), " ")
+    gender = F.when(F.regexp_replace(title, r"\.", "").isin(*FEMALE_TITLES), "f ").otherwise("m ")
+    return F.when(title.isNull(), F.array(entity)).when(
+        F.size(words) > 1, F.array(F.concat(gender, F.get(words, 0)), F.get(words, 1))).otherwise(words)
+
+
 def identity(entity: Column) -> Column:
-    """What stays the same when an entity is written in another way: `kind:value`."""
+    """What stays the same when an entity, or a part of a name, is written in another way: `kind:value`."""
     kind = _kind(entity)
     value = F.when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
     return F.concat_ws(":", kind, value)
@@ -98,24 +115,25 @@ def _respell(entity: Column, stream: Column, from_place: Column) -> Column:
     return F.array_join(F.transform(F.filter(F.split(entity, ""), lambda c: c != ""), respelt), "")
 
 
-def _name(entity: Column, stream: Column) -> Column:
-    title = F.regexp_extract(entity, f"^{TITLE}", 0)
-    female = F.regexp_replace(title, r"\.", "").isin(*FEMALE_TITLES)
-    words = F.size(F.split(F.substr(entity, F.length(title) + 2), " "))
-
+def _name(part: Column, stream: Column, attempt: Column) -> Column:
+    """A given name or surname. Later attempts are longer, so that there are enough for all."""
     def pick(options: tuple[str, ...], at: int) -> Column:
         return F.get(F.array(*map(F.lit, options)), _number(stream, at, len(options)))
 
-    def full(names: dict[str, tuple[str, ...]]) -> Column:
-        given = F.when(female, pick(names["female"], 0)).otherwise(pick(names["male"], 0))
-        surname = F.initcap(F.concat(*(pick(names["surname"], at) for at in (4, 8, 12, 16, 20))))
-        return F.concat_ws(" ", title, F.when(words > 1, given), surname)
+    def made(names: dict[str, tuple[str, ...]]) -> Column:
+        def syllables(*places: int) -> Column:
+            return F.concat(*(pick(names["surname"], at) for at in places))
+
+        more = F.concat(F.when(attempt > 0, syllables(24, 28)).otherwise(""), F.when(attempt > 1, syllables(32, 36, 40)).otherwise(""))
+        given = F.when(part.startswith("f "), pick(names["female"], 0)).otherwise(pick(names["male"], 0))
+        return F.when(part.rlike("^[mf] "), F.concat(F.substr(part, F.lit(1), F.lit(2)), given, more)).otherwise(
+            F.initcap(F.concat(syllables(4, 8, 12, 16, 20), more)))
 
-    return F.when(entity.rlike(r" \p{IsCyrillic}+$"), full(NAMES["cyrillic"])).otherwise(full(NAMES["latin"]))
+    return F.when(part.rlike(r"\p{IsCyrillic}$"), made(NAMES["cyrillic"])).otherwise(made(NAMES["latin"]))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an entity, in the entity's own format.
+    """The surrogate of an entity or a part of a name, in its own format.
 
     Cards keep their first digit and telephone numbers their country code or leading zeros; an e-mail address keeps
     its top-level domain, and all parts of an IP address stay in range.
@@ -136,7 +154,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     address = F.concat(_respell(F.substr(entity, F.lit(1), F.length(entity) - F.length(ending)), stream, F.lit(0)), ending)
     ip = F.concat_ws(".", _number(stream, 0, 223) + 1, *(_number(stream, at, 256) for at in (4, 8, 12)))
     return (
-        F.when(kind == "email", address).when(kind == "ip", ip).when(kind == "name", _name(entity, stream)).otherwise(filled)
+        F.when(kind == "email", address).when(kind == "ip", ip).when(kind.isin("name", "given"), _name(entity, stream, attempt)).otherwise(filled)
     )
 
 
@@ -179,6 +197,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     that fills the corpus is reduced to one row before it is checked.
     """
     found = docs.select(F.xxhash64(text).alias("digest"), F.explode(find_entities(F.col(text))).alias("entity"))
+    found = found.distinct().select("digest", F.explode(parts(F.col("entity"))).alias("entity"))
     found = found.select("digest", "entity", identity(F.col("entity")).alias("who")).distinct().checkpoint()
     again = derive_again(found.groupBy("who").agg(F.min("entity").alias("entity")), key)
     attempts = (
@@ -188,7 +207,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     few = attempts.limit(SMALL_TABLE + 1).count() <= SMALL_TABLE
     whole = docs.join(F.broadcast(attempts) if few else attempts, F.xxhash64(text) == F.col("digest"), "left")
     moved = F.coalesce("_attempts", F.create_map().cast("map<string,int>"))
-    changed = F.transform("_entities", lambda e: surrogate(e, key, F.coalesce(F.element_at(moved, identity(e)), F.lit(0))))
+
+    def changed_part(part: Column) -> Column:
+        new = surrogate(part, key, F.coalesce(F.element_at(moved, identity(part)), F.lit(0)))
+        return F.regexp_replace(new, "^[mf] ", "")
+
+    changed = F.transform("_entities", lambda e: F.concat_ws(" ", _title(e), F.transform(parts(e), changed_part)))
     between = F.split(F.col(text), ENTITY)
     # There is one piece of text more than there are entities.
     joined = F.array_join(F.zip_with(between, changed, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
