@@ -18,7 +18,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
+LONGEST = 2  # words; pairs tell a text from the same words in another order
 TRUSTED_DOCUMENTS = 20_000
 MIN_SCORE = -0.25
 MIN_WORDS = 50
@@ -87,22 +88,17 @@ def surface_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def _ngrams(words: Column, longest: int) -> Column:
-    """Every run of 1 to `longest` neighbouring words."""
-    longer = [
-        F.transform(F.slice(words, 1, F.greatest(F.size(words) - n + 1, F.lit(0))),
-                    lambda w, i, n=n: F.concat_ws(" ", w, *(F.get(words, i + k) for k in range(1, n))))
-        for n in range(2, longest + 1)
-    ]
-    return F.concat(words, *longer) if longer else words
+def _ngram_buckets(words: Column, longest: int, buckets: int) -> Column:
+    """The bucket of every run of 1 to `longest` neighbouring words."""
+    def run(length: int) -> Callable[[Column, Column], Column]:
+        return lambda w, i: F.pmod(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, length))), F.lit(buckets)).cast("int")
 
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(ngram), F.lit(buckets)).cast("int")
+    runs = [F.transform(F.slice(words, 1, F.greatest(F.size(words) - n + 1, F.lit(0))), run(n)) for n in range(1, longest + 1)]
+    return F.concat(*runs)
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",
-                   longest: int = 1, buckets: int = BUCKETS) -> list[float]:
+                   longest: int = LONGEST, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of trusted to raw probability for every n-gram bucket.
 
     `trusted` names the trusted documents in its column `key`; it is broadcast, so it must be a
@@ -115,8 +111,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     words = docs.select(F.col(key).alias("_key"), _words(F.col(text)).alias("_words"))
     counted = (
         words.join(F.broadcast(marks), F.col("_key") == F.col("_trusted"), "left")
-        .select(F.col("_trusted").isNotNull().alias("trusted"), F.explode(_ngrams(F.col("_words"), longest)).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram"), buckets).alias("bucket"))
+        .select(F.col("_trusted").isNotNull().alias("trusted"), F.explode(_ngram_buckets(F.col("_words"), longest, buckets)).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted"))
         .collect()
     )
@@ -124,7 +120,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     ratios = [0.0] * buckets
     for row in counted if all_trusted else []:
         share = row["raw"] / all_raw
-        ratios[row["bucket"]] = math.log((row["trusted"] + buckets * share) / (all_trusted + buckets) / share)
+        # Four places are enough, and keep the query plan that holds the table short.
+        ratios[row["bucket"]] = round(math.log((row["trusted"] + buckets * share) / (all_trusted + buckets) / share), 4)
     return ratios
 
 
@@ -133,14 +130,14 @@ def _likelihood_score(words: Column, log_ratios: list[float], longest: int) -> C
     table = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
 
     def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, g: acc + F.get(table, _bucket(g, len(log_ratios))))
+        total = F.aggregate(ngrams, F.lit(0.0), lambda acc, bucket: acc + F.get(table, bucket))
         return F.when(F.size(ngrams) > 0, total / F.size(ngrams)).otherwise(F.lit(0.0))
 
-    return _let(_ngrams(words, longest), mean)
+    return _let(_ngram_buckets(words, longest, len(log_ratios)), mean)
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",
-                        min_score: float = MIN_SCORE, longest: int = 1, buckets: int = BUCKETS) -> DataFrame:
+                        min_score: float = MIN_SCORE, longest: int = LONGEST, buckets: int = BUCKETS) -> DataFrame:
     """Every input row with its statistics, `score`, `base_failed` and `kept`.
 
     A text fails the base rules if it has under 50 words or over half of its words lie in
