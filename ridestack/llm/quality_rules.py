@@ -133,7 +133,8 @@ def _likelihood_score(words: Column, log_ratios: list[float], longest: int) -> C
         total = F.aggregate(ngrams, F.lit(0.0), lambda acc, bucket: acc + F.get(table, bucket))
         return F.when(F.size(ngrams) > 0, total / F.size(ngrams)).otherwise(F.lit(0.0))
 
-    return _let(_ngram_buckets(words, longest, len(log_ratios)), mean)
+    # The words are bound once: a filter on the score would otherwise split the text again for every word.
+    return _let(words, lambda w: _let(_ngram_buckets(w, longest, len(log_ratios)), mean))
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridestack.llm import exact_topk, simhash_dedup
@@ -76,6 +77,17 @@ def test_stages_accept_an_empty_table(spark, data_root):
         assert stage(spark, docs, folder).count() == 0
 
 
+def test_stages_keep_columns_that_are_named_like_their_results(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["words", "score", "n_words", "secrets", "digest", "_count", "_order", "_copy", "document"]
+    odd = docs.withColumns({name: F.lit(name) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        odd = stage(spark, odd, folder)
+        assert odd.columns == [*docs.columns, *names]
+        assert not odd.isEmpty() and odd.where(" OR ".join(f"{n} <> '{n}'" for n in names)).isEmpty()
+
+
 def test_credentials_of_documents_without_an_id_are_redacted(spark, data_root):
     # Credentials made up for the test.
     rows = [(None, "password = 'hunter2hunter2'", "a", 0), (None, "nothing here", "a", 0), (1, "token = abcdefabcdef99", "b", 0), (1, None, "b", 0)]
