@@ -17,8 +17,10 @@ from ridestack.llm import piece_codec, queries, quality_rules, secret_scan, simh
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept."""
-    judged = quality_rules.apply_quality_rules(docs, queries.trusted_documents(spark, sf_dir))
-    return judged.where("kept").select(*docs.columns)
+    # The row travels as one column, so no column of the documents clashes with a result.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    judged = quality_rules.apply_quality_rules(rows, queries.trusted_documents(spark, sf_dir))
+    return judged.where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +40,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Equal texts have equal findings, so these are looked up by text. That also serves documents without an id.
     """
-    marked = docs.withColumn("_digest", F.sha2("text", 256))
-    found = secret_scan.scan_secrets(marked, key="_digest")
-    live = found.where(F.exists("secrets", lambda s: s["live"])).dropDuplicates(["_digest"])
-    joined = marked.join(live, "_digest", "left")
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", "text", F.sha2("text", 256).alias("digest"))
+    found = secret_scan.scan_secrets(marked, key="digest")
+    live = found.where(F.exists("secrets", lambda s: s["live"])).dropDuplicates(["digest"])
+    joined = marked.join(live, "digest", "left")
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("secrets")))
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return joined.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that a source's share follows the square root of its size."""
     rates = source_mixing.repetition_rates(source_mixing.tempered_weights(source_mixing.source_counts(docs)))
-    return source_mixing.mix_sources(docs, rates)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    return source_mixing.mix_sources(rows, rates).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
