@@ -29,12 +29,17 @@ STREAM_REJECTS = "stream_rejects"
 def landing_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines (file, line_number, text) as a stream of the Parquet file or folder at ``path``.
 
+    A file stream reads folders, so a single file is streamed as its folder, filtered by the file's name.
     All files that have landed since the last micro-batch make up the next one, so that the first
     line of a key is found in whatever file it lies; ``files_per_trigger`` bounds their number.
     """
     stream = spark.readStream.schema(schemas.LANDING_LINES)
     if files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
+        return stream.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
     return stream.parquet(path)
 
 

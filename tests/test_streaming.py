@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridestack import schemas
+from ridestack import catalog, schemas
 from ridestack.plans import warehouse as wh_mod
 from ridestack.sources import ndjson
 from ridestack.sources.tables import read_landing_lines, read_parsed
@@ -67,3 +67,9 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, data_root):
     assert wh.table("raw_trips").count() == first
     assert wh.table(landing.STREAM_REJECTS).count() == rejects
     assert wh.table("raw_trips").schema == schemas.RAW_TRIPS
+
+
+def test_a_landed_file_streams_into_the_stored_trips(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = _rows(catalog.stream_landing_trips(spark, folder))
+    assert streamed == _rows(catalog.raw_trips(spark, folder)) + _rows(catalog.append_new_versions(spark, folder))
