@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestack.llm import exact_topk as search
 from ridestack.llm import language_id as languages
+from ridestack.llm import minhash_dedup as minhash
 from ridestack.llm import pii_surrogates as personal
 from ridestack.llm import piece_codec as pieces
 from ridestack.llm import quality_rules as quality
 from ridestack.llm import secret_scan as secrets
 from ridestack.llm import simhash_dedup as simhash
 from ridestack.llm import source_mixing as mixing
-from ridestack.llm import toxicity, url_filter
+from ridestack.llm import toxicity, url_filter, vector_codes
 from ridestack.llm.labelled import in_fold, sample_keys
 
 
@@ -111,3 +114,22 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     `spark.ridestack.surrogateKey`, so that it can stay secret; by default it is a fixed word."""
     key = spark.conf.get("spark.ridestack.surrogateKey", "surrogates")
     return personal.replace_personal_data(_table(spark, folder, "documents"), key)
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-byte code of each vector, its error, and the error of all vectors with its label."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", vector_codes.whole_numbers(F.col("embedding"), 1024).alias("vector"))
+    coded, books = vector_codes.compress_vectors(vectors, parts=4, entries=256, rounds=4)
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to, and whether it stands for the group."""
+    groups = minhash.group_similar_documents(_table(spark, folder, "documents"), shingle=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
