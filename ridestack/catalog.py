@@ -407,9 +407,7 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_landing_lines(spark, folder)
     wh = new_warehouse(spark, "quarantine")
     rejects = ndjson.quarantine_rejects(ndjson.parse_lines(lines))
-    wh.store.append(
-        "rejects", rejects, token=_landing_batch_id(spark, folder, "landing_lines"), fmt="csv", partition_by=["file"]
-    )
+    wh.store.append("rejects", rejects, _landing_batch_id(spark, folder, "landing_lines"), source="csv", files_by=["file"])
     return wh.table("rejects").select("file", "line_number", "raw_text")
 
 

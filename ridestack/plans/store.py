@@ -1,21 +1,18 @@
-"""Tables kept as committed Parquet (or CSV) segments under one root folder.
-
-Plain Parquet has no transactions, so every table is a list of segment folders named by a
-numbered manifest. A write goes to a fresh segment first; the table only changes when the
-next manifest is created, which is a single small file written under a temporary name and
-renamed into place. A job stopped at any point therefore leaves either the old table or the
-new one, never a mix, and the restarted job simply writes again. Old segments are never
-removed by this code: replacing a table only points the manifest elsewhere. Appends may carry
-a token (for instance a batch id); an append whose token is already committed is skipped,
-which makes reruns idempotent.
-
-All file-system access goes through Hadoop's FileSystem API, so the root can be any shared
-file system the cluster reads (HDFS, object stores, a local disk in local mode).
+"""The tables of a warehouse, in a database of Spark's catalog.
+
+A write goes to a fresh folder first. The catalog then points the table there, or adds the folder as a
+partition, in one statement. So a job that stops anywhere leaves the old table, and files that readers still
+use are never removed. Appended rows are partitioned by batch, and a batch that the table already has is
+not added again.
+
+The tables outlive the session if its catalog does, as with a Hive metastore
+(``spark.sql.catalogImplementation=hive``). All sessions of one application share the catalog in any case.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFESTS = "_manifests"
-
 # Every field is quoted, so blanks at the ends and line breaks inside a text survive.
 _CSV = {
     "header": "true",
@@ -36,21 +31,28 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_BATCH = T.StructType([T.StructField("_batch", T.StringType()), T.StructField("_piece", T.IntegerType())])
+
+
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._io = jvm.org.apache.commons.io.IOUtils
-        self._held: dict[str, dict] | None = None
+        self.database = database or "ridestack_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        self._held: dict[str, tuple[str, T.StructType]] | None = None
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_text(self.root)}")
+
+    def _name(self, table: str) -> str:
+        return f"{self.database}.{table}"
 
     @contextmanager
     def together(self) -> Iterator[None]:
-        """Hold back the tables replaced inside the block, and commit them when it ends well.
+        """Hold back the tables replaced inside the block, and publish them when it ends well.
 
         Reads through this store see the new content at once; all others see the old tables
         until then. If the block fails, the new content is given up.
@@ -59,147 +61,83 @@ class TableStore:
         try:
             yield
             held, self._held = self._held, None
-            for name, manifest in held.items():
-                self._commit(name, manifest)
+            for name, (path, schema) in held.items():
+                self._publish(name, path, schema)
         finally:
             self._held = None
 
-    # ------------------------------------------------------------------ paths and manifests
-
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _manifest_dir(self, name: str) -> str:
-        return f"{self._table_dir(name)}/{_MANIFESTS}"
-
-    def _manifest_numbers(self, name: str) -> list[int]:
-        d = self._Path(self._manifest_dir(name))
-        if not self._fs.exists(d):
-            return []
-        numbers = []
-        for status in self._fs.listStatus(d):
-            base = status.getPath().getName()
-            if base.endswith(".json") and base[:-5].isdigit():
-                numbers.append(int(base[:-5]))
-        return sorted(numbers)
-
-    def _read_text(self, path: str) -> str:
-        stream = self._fs.open(self._Path(path))
-        try:
-            return self._io.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def manifest(self, name: str) -> dict | None:
-        if self._held and name in self._held:
-            return self._held[name]
-        numbers = self._manifest_numbers(name)
-        if not numbers:
-            return None
-        return json.loads(self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json"))
-
     def exists(self, name: str) -> bool:
-        return bool(self._held and name in self._held) or bool(self._manifest_numbers(name))
-
-    def _commit(self, name: str, manifest: dict) -> None:
-        numbers = self._manifest_numbers(name)
-        number = (numbers[-1] + 1) if numbers else 1
-        manifest = dict(manifest, version=number)
-        mdir = self._manifest_dir(name)
-        self._fs.mkdirs(self._Path(mdir))
-        tmp = self._Path(f"{mdir}/.pending-{uuid.uuid4().hex}")
-        final = self._Path(f"{mdir}/{number:010d}.json")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(final) or not self._fs.rename(tmp, final):
-            raise RuntimeError(f"table {name!r} was changed by another writer (manifest {number})")
-
-    # ------------------------------------------------------------------ reading
+        return bool(self._held and name in self._held) or self.spark.catalog.tableExists(self._name(name))
 
     def read(self, name: str) -> DataFrame:
-        m = self.manifest(name)
-        if m is None:
+        if self._held and name in self._held:
+            return self.read_folder(*self._held[name])
+        if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist under {self.root}")
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        paths = [f"{self._table_dir(name)}/{seg}" for seg in m["segments"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        if m["format"] == "parquet":
-            return self.spark.read.schema(schema).parquet(*paths)
-        frames = [self.spark.read.schema(schema).options(**_CSV).csv(p).select(*schema.names) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def read_segment(self, name: str, segment: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._table_dir(name)}/{segment}")
-
-    def tokens(self, name: str) -> list[str]:
-        m = self.manifest(name)
-        return list(m.get("tokens", [])) if m else []
-
-    # ------------------------------------------------------------------ writing
-
-    def _write_segment(self, name: str, df: DataFrame, fmt: str, partition_by: Sequence[str]) -> str:
-        """Write a new segment. With `partition_by`, each combination of those columns gets a folder
-        with one file; the columns stay in the file, and copies of them name the folder."""
-        segment = f"seg-{uuid.uuid4().hex}"
-        copies = {f"of_{c}": F.col(c) for c in partition_by}
-        if copies:
-            df = df.withColumns(copies).repartition(*copies)
-        writer = df.write.mode("errorifexists").partitionBy(*copies)
-        path = f"{self._table_dir(name)}/{segment}"
-        if fmt == "parquet":
-            writer.parquet(path)
-        elif fmt == "csv":
-            writer.options(**_CSV).csv(path)
-        else:
-            raise ValueError(f"unsupported format {fmt!r}")
-        return segment
-
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+        return self.spark.table(self._name(name)).drop(*_BATCH.names)
+
+    def read_folder(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _create(self, name: str, schema: T.StructType, source: str, path: str, partitioned: bool) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        options = ", ".join(f"{_text(k)} {_text(v)}" for k, v in _CSV.items()) if source == "csv" else ""
+        parts = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _BATCH)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(name)} ({columns}{', ' + parts if partitioned else ''}) USING {source}"
+            + (f" OPTIONS ({options})" if options else "")
+            + (f" PARTITIONED BY ({', '.join(_BATCH.names)})" if partitioned else "")
+            + f" LOCATION {_text(path)}")
+
+    def _publish(self, name: str, path: str, schema: T.StructType) -> None:
+        if self.spark.catalog.tableExists(self._name(name)):
+            same = [(f.name, f.dataType) for f in self.spark.table(self._name(name)).schema] == [(f.name, f.dataType) for f in schema]
+            if same:
+                self.spark.sql(f"ALTER TABLE {self._name(name)} SET LOCATION {_text(path)}")
+                return
+            self.spark.sql(f"DROP TABLE {self._name(name)}")  # the files of a table with a location stay
+        self._create(name, schema, "parquet", path, partitioned=False)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the whole new content of the table and return it read back."""
-        schema = schema or df.schema
-        segment = self._write_segment(name, df, "parquet", ())
-        manifest = {"format": "parquet", "schema": schema.json(), "segments": [segment], "tokens": []}
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         if self._held is None:
-            self._commit(name, manifest)
+            self._publish(name, path, df.schema)
         else:
-            self._held[name] = manifest
-        return self.read(name)
-
-    def append(
-        self,
-        name: str,
-        df: DataFrame,
-        schema: T.StructType | None = None,
-        token: str | None = None,
-        fmt: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ) -> str | None:
-        """Add ``df`` as a new segment. Returns the segment name, or None when ``token`` was
-        already committed (the append happened in an earlier run). The segment may hold
-        columns beyond ``schema`` (for instance provenance); readers of the table see only
-        the schema's columns."""
-        m = self.manifest(name)
-        if token is not None and m is not None and token in m.get("tokens", []):
+            self._held[name] = (path, df.schema)
+        return self.read_folder(path, df.schema)
+
+    def has_batch(self, name: str, batch: str) -> bool:
+        if not self.exists(name):
+            return False
+        return not self.spark.sql(f"SHOW PARTITIONS {self._name(name)} PARTITION (_batch = {_text(batch)})").isEmpty()
+
+    def create(self, name: str, schema: T.StructType, source: str = "parquet") -> None:
+        """An empty table for batches, unless it exists."""
+        self._create(name, schema, source, f"{self.root}/{name}/batches", partitioned=True)
+
+    def append(self, name: str, df: DataFrame, batch: str, schema: T.StructType | None = None, source: str = "parquet",
+               files_by: Sequence[str] = ()) -> str | None:
+        """Add ``df`` as a batch. Returns its folder, or None if the table already has the batch.
+
+        The folder may hold columns beyond ``schema`` (for instance provenance); readers of the table
+        see only the schema's columns. With ``files_by``, each combination of those columns gets a file
+        in a folder named after it; the columns stay in the file.
+        """
+        self.create(name, schema or df.schema, source)
+        if self.has_batch(name, batch):
             return None
-        if m is not None:
-            schema = T.StructType.fromJson(json.loads(m["schema"]))
-            fmt = m["format"]
-        elif schema is None:
-            schema = df.schema
-        if fmt == "csv":  # its columns are read by their place
-            df = df.select(*schema.names)
-        segment = self._write_segment(name, df, fmt, partition_by)
-        m = self.manifest(name)
-        segments = list(m["segments"]) if m else []
-        tokens = list(m.get("tokens", [])) if m else []
-        if token is not None:
-            tokens.append(token)
-        self._commit(name, {"format": fmt, "schema": schema.json(), "segments": segments + [segment], "tokens": tokens})
-        return segment
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        copies = {f"of_{c}": F.col(c) for c in files_by}
+        if copies:
+            df = df.withColumns(copies).repartition(*copies)
+        writer = df.write.partitionBy(*copies)
+        writer.options(**_CSV).csv(path) if source == "csv" else writer.parquet(path)
+        folders = [path]
+        if copies:  # one short name for each file of the batch
+            listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            folders += sorted({os.path.dirname(f) for f in listed.inputFiles()})
+        pieces = " ".join(f"PARTITION (_batch = {_text(batch)}, _piece = {n}) LOCATION {_text(f)}" for n, f in enumerate(folders))
+        self.spark.sql(f"ALTER TABLE {self._name(name)} ADD {pieces}")
+        return path

@@ -1,13 +1,13 @@
 """The warehouse jobs: load change logs, land batches, rebuild history and the fact, check
 keys and publish the report views.
 
-Layout under one root folder (see :mod:`ridestack.plans.store`):
+Tables of one database, with their files under one root folder (see :mod:`ridestack.plans.store`):
 
-* ``raw_trips``, ``raw_users``, ``raw_drivers``, ``raw_cars`` - append-only change logs;
-  appended segments also carry the landed file and line each row came from;
+* ``raw_trips``, ``raw_users``, ``raw_drivers``, ``raw_cars`` - append-only change logs, by batch;
+  the files of a batch also carry the landed file and line each row came from;
 * ``scd2_*``, ``staging_trips`` - staging tables, replaced on every rebuild;
 * ``dim_*``, ``fact_trips`` - core tables, replaced on every rebuild;
-* ``rejects``, ``archive_rejects`` - quarantined lines, CSV, one folder per landed file;
+* ``rejects``, ``archive_rejects`` - quarantined lines, CSV, one file per landed file;
 * ``ingest_report`` - line counts per landed batch (``batch_id``) and file, one set per run.
 
 Every step is idempotent: the initial load only fills missing raw tables, appends skip keys
@@ -38,6 +38,7 @@ from ridestack.sources.ndjson import conform_records, parse_lines, quarantine_re
 
 RAW_TABLES = {"trips": "raw_trips", "users": "raw_users", "drivers": "raw_drivers", "cars": "raw_cars"}
 DIMENSIONS = ("dim_users", "dim_drivers", "dim_cars")
+MOST_DAY_RANGES = 50  # a longer filter would cost more than it saves
 TARGETS = ("all", *config.ENTITIES)
 
 
@@ -48,10 +49,10 @@ class MissingTableError(RuntimeError):
 class Warehouse:
     """The stored tables of one warehouse root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, database)
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
@@ -96,17 +97,15 @@ def load_initial(wh: Warehouse, parsed: Mapping[str, DataFrame], entities: Seque
     for entity in entities:
         name = RAW_TABLES[entity]
         if not wh.has(name):
-            wh.store.replace(name, initial_raw(entity, parsed[entity]), schema=schemas.RAW_SCHEMAS[entity])
+            rows = initial_raw(entity, parsed[entity]).sortWithinPartitions("updated_at")
+            wh.store.append(name, rows, "initial", schemas.RAW_SCHEMAS[entity])
 
 
 def create_missing_raw_tables(wh: Warehouse, entities: Sequence[str] = config.ENTITIES) -> None:
     """Create an empty raw table for each entity that has none, so that a warehouse can be
     started from landed files alone."""
     for entity in entities:
-        name = RAW_TABLES[entity]
-        if not wh.has(name):
-            schema = schemas.RAW_SCHEMAS[entity]
-            wh.store.replace(name, wh.spark.createDataFrame([], schema), schema=schema)
+        wh.store.create(RAW_TABLES[entity], schemas.RAW_SCHEMAS[entity])
 
 
 def entity_by_suffix(file_col: str = "file") -> Column:
@@ -119,6 +118,26 @@ def entity_by_suffix(file_col: str = "file") -> Column:
     return expr
 
 
+def stored_near(stored: DataFrame, batch: DataFrame, at: str = "updated_at") -> DataFrame:
+    """The stored rows of the days that a batch touches.
+
+    Files are sorted by ``at``, so Parquet skips the pages of all other days. Neighbouring days make one
+    range; if a batch touches very many days, the narrowest gaps are read too.
+    """
+    days = sorted(r[0] for r in batch.select(F.to_date(at).alias("day")).where("day IS NOT NULL").distinct().collect())
+    starts = days[:1] + [b for a, b in sorted(
+        sorted(zip(days, days[1:]), key=lambda gap: gap[1] - gap[0], reverse=True)[: MOST_DAY_RANGES - 1]) if (b - a).days > 1]
+    near = F.lit(False)
+    for first, after in zip(starts, [*starts[1:], None]):
+        last = max(d for d in days if after is None or d < after)
+        near = near | ((F.col(at) >= F.lit(_midnight(first))) & (F.col(at) < F.lit(_midnight(last + dt.timedelta(days=1)))))
+    return stored.where(near)
+
+
+def _midnight(day: dt.date) -> Column:
+    return F.lit(day).cast(T.TimestampNTZType())
+
+
 def append_versions(
     wh: Warehouse,
     entity: str,
@@ -135,17 +154,17 @@ def append_versions(
         raise MissingTableError(f"{raw_name} must be loaded before batches are landed")
     order = [*source, "line_number"]
     keys = RAW_KEYS[entity]
-    fresh = unseen_versions(records, wh.table(raw_name).select(*keys), keys, order)
+    if wh.store.has_batch(raw_name, batch_id):
+        return None
+    fresh = unseen_versions(records, stored_near(wh.table(raw_name).select(*keys), records), keys, order)
     raw_schema = schemas.RAW_SCHEMAS[entity]
-    segment = wh.store.append(
-        raw_name, fresh.select(*raw_schema.fieldNames(), *order), schema=raw_schema, token=batch_id
+    folder = wh.store.append(
+        raw_name, fresh.select(*raw_schema.fieldNames(), *order).sortWithinPartitions("updated_at"), batch_id, raw_schema
     )
-    if segment is None:
-        return None
     full = T.StructType(
         raw_schema.fields + [T.StructField(c, records.schema[c].dataType) for c in order]
     )
-    return wh.store.read_segment(raw_name, segment, full)
+    return wh.store.read_folder(folder, full)
 
 
 def ingest_lines(
@@ -181,8 +200,7 @@ def ingest_lines(
         """Count the lines, and store the rejects unless this batch already did for this entity."""
         kept = parsed.select(*source, "line_number", "stripped", "status")
         parsed_frames.append(kept)
-        wh.store.append(rejects_table, quarantine_rejects(kept, source), schema=reject_schema,
-                        token=f"{batch_id}:{name}", fmt="csv", partition_by=source)
+        wh.store.append(rejects_table, quarantine_rejects(kept, source), f"{batch_id}:{name}", reject_schema, "csv", source)
 
     if set(entities) == set(config.ENTITIES):
         # Files of no known entity can't be loaded, but their lines are counted and judged.
@@ -213,10 +231,10 @@ def ingest_lines(
     report = report.withColumn("appended", F.coalesce(F.col("appended"), F.lit(0).cast(T.LongType())))
     # The report is written so that it survives the persisted parses being released.
     report = report.select(F.lit(batch_id).alias("batch_id"), *source, "valid", "repaired", "invalid", "appended")
-    segment = wh.store.append("ingest_report", report)
+    folder = wh.store.append("ingest_report", report, uuid.uuid4().hex)
     for p in persisted:
         p.unpersist()
-    return wh.store.read_segment("ingest_report", segment, report.schema).drop("batch_id")
+    return wh.store.read_folder(folder, report.schema).drop("batch_id")
 
 
 # ---------------------------------------------------------------------------- rebuilding

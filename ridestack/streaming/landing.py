@@ -48,14 +48,7 @@ def _apply_batch(wh: Warehouse, token_prefix: str):
         token = f"{token_prefix}-{batch_id}"
         parsed = parse_lines(batch, schemas.LINE_TRIPS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            wh.store.append(
-                STREAM_REJECTS,
-                quarantine_rejects(parsed),
-                schema=schemas.REJECTS,
-                token=token,
-                fmt="csv",
-                partition_by=["file"],
-            )
+            wh.store.append(STREAM_REJECTS, quarantine_rejects(parsed), token, schemas.REJECTS, "csv", ["file"])
             append_versions(wh, "trips", conform_records(parsed, "trips"), token)
         finally:
             parsed.unpersist()

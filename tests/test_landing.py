@@ -225,10 +225,10 @@ def test_refresh_trips_needs_dimensions(spark, loaded):
 def test_single_entity_refresh_leaves_fact_alone(spark, loaded):
     wh, lines = loaded
     wh_mod.rebuild_all(wh)
-    fact_manifest = wh.store.manifest("fact_trips")
+    fact_files = wh.table("fact_trips").inputFiles()
     dim = wh_mod.refresh(wh, lines, "users-batch", target="users")
     assert dim.columns[:2] == ["user_id", "name"]
-    assert wh.store.manifest("fact_trips") == fact_manifest
+    assert wh.table("fact_trips").inputFiles() == fact_files
     again = wh_mod.refresh(wh, lines, "users-batch", target="users")
     assert again.count() == dim.count()
 
