@@ -15,12 +15,29 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestack import config, schemas
-from ridestack.plans import checks, core, dashboard, fleet, profiling, reports, staging
+from ridestack.operators import stats
+from ridestack.plans import (
+    changes,
+    checks,
+    core,
+    dashboard,
+    fleet,
+    forecast,
+    lineage,
+    profiling,
+    reports,
+    staging,
+    utilisation,
+)
 from ridestack.plans.warehouse import (
+    DIMENSIONS,
+    RAW_TABLES,
     Warehouse,
     append_versions,
     batch_id_for,
@@ -29,18 +46,23 @@ from ridestack.plans.warehouse import (
     input_signature,
     load_initial,
     new_warehouse,
+    open_session,
     parquet_path,
+    publish_reports,
     rebuild_all,
     rebuild_entity,
     refresh,
 )
-from ridestack.sources import archives, ndjson
+from ridestack.sources import archives, files, ndjson
 from ridestack.sources.tables import PARSED_TABLES, read_landing_archives, read_landing_lines, read_parsed, read_table
 from ridestack.streaming.landing import landing_line_stream, start_trip_landing
 
 # Reference date of the tenure report.
 TENURE_AS_OF = dt.date(2024, 1, 1)
 
+# First day of the week that demand is forecast for.
+FORECAST_FROM = dt.date(2021, 10, 1)
+
 _BUILT: dict[tuple[str, str, str], Warehouse] = {}
 _LOCK = threading.Lock()
 
@@ -500,6 +522,68 @@ def refresh_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed(spark, folder, "trips", ("users", "drivers", "cars"))
 
 
+def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a built warehouse up to date with the landed batch; return the fact rows that changed."""
+    wh = _loaded_warehouse(spark, folder, "changes")
+    rebuild_all(wh)
+    return changes.apply_batch(wh, read_landing_lines(spark, folder), _landing_batch_id(spark, folder, "landing_lines"), TENURE_AS_OF)
+
+
+def publish_stored_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the reports by name; return the columns and rows of each, as a new session finds them."""
+    wh = built_warehouse(spark, folder)
+    names = publish_reports(wh, TENURE_AS_OF)
+    session = open_session(wh)
+    found = [
+        session.table(name).agg(F.count("*").alias("n_rows")).select(
+            F.lit(name).alias("report"), F.lit(len(session.table(name).columns)).alias("n_columns"), "n_rows")
+        for name in names
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def fact_trips_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact in real time zones, at restated rates, with versions valid from their update onward."""
+    wh = built_warehouse(spark, folder)
+    settings = core.FactSettings(config.RESTATED_EUR_RATE, config.COUNTRY_TIME_ZONE, forward_validity=True)
+    return core.fact_trips_restated(wh.table("staging_trips"), *wh.tables(DIMENSIONS).values(), settings)
+
+
+def country_report_restated(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_report(fact_trips_restated(spark, folder))
+
+
+def driver_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return utilisation.driver_utilisation(_table(spark, folder, "raw_trips"))
+
+
+def exact_box_stats_skewed(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of the time between a trip's events per rider country; the outlier events are
+    written to the table ``event_gap_outliers``."""
+    wh = built_warehouse(spark, folder)
+    gaps = core.with_user_country(staging.event_gaps(wh.table("raw_trips")), wh.table("dim_users")).where("user_country IS NOT NULL")
+    gaps = gaps.select("user_country", "id", "updated_at", "v")
+    found = wh.store.replace("event_gap_stats", stats.box_stats(gaps, ["user_country"], "v", follow_values=True))
+    wh.store.replace("event_gap_outliers", stats.outliers(gaps, found, "user_country", "v"))
+    return found
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast(_fact(spark, folder), FORECAST_FROM)
+
+
+def landed_line_fate(spark: SparkSession, folder: str) -> DataFrame:
+    wh = built_warehouse(spark, folder)
+    return lineage.line_fates(read_landing_lines(spark, folder), {e: wh.table(t) for e, t in RAW_TABLES.items()})
+
+
+def ndjson_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the landed files out on shared storage, and read their numbered lines from there."""
+    landed = f"{new_warehouse(spark, 'files').root}/landed"
+    files.lay_out_files(read_table(spark, folder, "landing_files"), landed)
+    return files.read_ndjson_files(spark, landed, "*")
+
+
 def stream_landing_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed trip lines into a freshly loaded raw trip table until all landed
     lines are read; return the stored table."""

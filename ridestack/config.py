@@ -21,6 +21,21 @@ COUNTRY_EUR_RATE = {
 }
 DEFAULT_EUR_RATE = "1.0"
 
+# Named time zones of the rider countries, with daylight saving.
+COUNTRY_TIME_ZONE = {
+    "AR": "America/Argentina/Buenos_Aires",
+    "BR": "America/Sao_Paulo",
+    "CL": "America/Santiago",
+    "CO": "America/Bogota",
+    "EC": "America/Guayaquil",
+    "ES": "Europe/Madrid",
+    "MX": "America/Mexico_City",
+    "PE": "America/Lima",
+}
+
+# Rates of the restated fact: the above, with the market rate of the Argentine peso and one for Brazil.
+RESTATED_EUR_RATE = {**COUNTRY_EUR_RATE, "AR": "0.0087", "BR": "0.16"}
+
 # Closing reasons the export writes; open events carry ''.
 CLOSING_REASONS = ("drop_off", "rider_cancel", "not_shown", "not_found", "system_cancel", "stop")
 

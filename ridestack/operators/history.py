@@ -101,6 +101,21 @@ def scd2_intervals(
     )
 
 
+def forward_intervals(
+    df: DataFrame,
+    key: str,
+    updated: str = "updated_at",
+    created: str = "created_at",
+) -> DataFrame:
+    """Set ``valid_from`` and ``valid_to`` so that a version holds from its own update until the next one's.
+
+    The last version has no end, and the first also covers the time since ``created``.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(updated).asc())
+    start = F.when(F.row_number().over(w) == 1, F.least(created, updated)).otherwise(F.col(updated))
+    return df.withColumns({"valid_from": start, "valid_to": F.lead(updated).over(w)})
+
+
 def point_in_time_join(
     left: DataFrame,
     dim: DataFrame,

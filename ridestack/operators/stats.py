@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
+BOUNDS = 256  # buckets of a group whose bounds follow its values
 
 
 def _value_bucket(value: Column) -> Column:
@@ -20,12 +22,23 @@ def _value_bucket(value: Column) -> Column:
     return F.when(F.isnan(x), F.lit((1 << 63) - 1)).when(x < 0, -size).otherwise(size)
 
 
+def _bounded_bucket(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``_b``: how many of its group's bounds lie at or below a value. The bounds are approximate
+    quantiles of the group's distinct values, so buckets are about equally full wherever the values lie."""
+    probs = F.array(*[F.lit(i / BOUNDS) for i in range(1, BOUNDS)])
+    bounds = counts.groupBy(*[F.col(g).alias(f"_b_{g}") for g in group]).agg(F.percentile_approx("_v", probs, 10 * BOUNDS).alias("_bounds"))
+    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group), F.lit(True))
+    bucket = F.size(F.filter("_bounds", lambda bound: bound <= F.col("_v"))).cast(T.LongType())
+    return counts.join(bounds, same).select(*counts.columns, bucket.alias("_b"))
+
+
 def exact_quantiles(
     df: DataFrame,
     group: Sequence[str],
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
+    follow_values: bool = False,
 ) -> DataFrame:
     """Per group: ``n`` and the exact quantiles of ``value`` at ``probs``, NULLs ignored.
 
@@ -35,7 +48,8 @@ def exact_quantiles(
 
     1. equal values are counted, combined map-side, so repeats cost nothing downstream;
     2. the counted values of a group are split into buckets in value order, so a large group
-       spans many tasks; the bucket depends on the value alone;
+       spans many tasks; the bucket depends on the value alone, or, with ``follow_values``, on where the
+       group's values lie, which also splits groups whose values are close together;
     3. a running count inside each bucket plus the counts of the group's earlier buckets (one
        small row per bucket) gives each value its rank range;
     4. a grouped aggregate picks the values whose rank range holds the ranks wanted.
@@ -46,8 +60,8 @@ def exact_quantiles(
         df.filter(F.col(value).isNotNull())
         .groupBy(*group, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", _value_bucket(F.col("_v")))
     )
+    counts = _bounded_bucket(counts, group) if follow_values else counts.withColumn("_b", _value_bucket(F.col("_v")))
     running = Window.partitionBy("_b", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = counts.select("_b", *group, "_v", "_c", F.sum("_c").over(running).alias("_run"))
     totals = counts.groupBy("_b", *group).agg(F.sum("_c").alias("_pt"))
@@ -89,6 +103,7 @@ def box_stats(
     group: Sequence[str],
     value: str,
     approx_accuracy: int | None = None,
+    follow_values: bool = False,
 ) -> DataFrame:
     """Per group: n, q1, median, q3, whiskers and the number of outliers.
 
@@ -102,7 +117,7 @@ def box_stats(
     group = list(group)
     values = df.select(*group, F.col(value).cast(T.DoubleType()).alias("_v")).filter(F.col("_v").isNotNull())
     if approx_accuracy is None:
-        quart = exact_quantiles(values, group, "_v", QUARTILES, ["q1", "median", "q3"])
+        quart = exact_quantiles(values, group, "_v", QUARTILES, ["q1", "median", "q3"], follow_values)
     else:
         q = F.percentile_approx(F.col("_v"), F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
         quart = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
@@ -148,14 +163,21 @@ def box_stats(
     )
 
 
+def outliers(df: DataFrame, stats: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows whose value lies outside the whiskers that :func:`box_stats` found for their group."""
+    fences = stats.select(F.col(group).alias("_group"), "whisker_low", "whisker_high")
+    beyond = (F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high"))
+    return df.join(fences, F.col(group).eqNullSafe(F.col("_group"))).where(beyond).select(*df.columns)
+
+
 def minmax_scale(df: DataFrame, value: str, out: str = "intensity") -> DataFrame:
     """Add ``(value − min) / (max − min)`` over all rows, 0 everywhere when max = min.
 
-    The minimum and maximum are scalar subqueries; Spark merges them into one aggregate
-    job and inlines both values.
+    The rows are few (hours, weekdays, top routes), so both bounds come from one window over all of
+    them, and the report is computed once.
     """
+    everything = Window.partitionBy(F.lit(1))
     v = F.col(value).cast(T.DoubleType())
-    mn = df.agg(F.min(value)).scalar().cast(T.DoubleType())
-    mx = df.agg(F.max(value)).scalar().cast(T.DoubleType())
+    mn, mx = F.min(v).over(everything), F.max(v).over(everything)
     scaled = F.when(mx == mn, F.lit(0.0)).otherwise((v - mn) / (mx - mn))
     return df.select(*df.columns, scaled.alias(out))

@@ -9,7 +9,10 @@ entity id with the validity interval as a residual condition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +24,26 @@ from ridestack.functions import (
     minutes_from_micros,
     shift_hours,
 )
-from ridestack.operators.history import point_in_time_join
+from ridestack.operators.history import forward_intervals, point_in_time_join
+
+
+@dataclass(frozen=True)
+class FactSettings:
+    """How the trip fact is stated.
+
+    ``rates`` gives the euros per unit of a rider country's currency, as a mapping or as a table
+    (user_country, rate) with one row per country. ``time_zones`` maps rider countries to named zones,
+    with daylight saving; None means the fixed offsets. Countries in neither are at rate 1 and in UTC.
+    With ``forward_validity`` a rider, driver or car version holds from its own update onward, instead
+    of up to it, and drivers and cars are looked up at the UTC start, not at the local one.
+    """
+
+    rates: Mapping[str, str] | DataFrame = field(default_factory=lambda: config.COUNTRY_EUR_RATE)
+    time_zones: Mapping[str, str] | None = None
+    forward_validity: bool = False
+
+
+DEFAULT_SETTINGS = FactSettings()
 
 # --------------------------------------------------------------------------- dimensions
 
@@ -154,19 +176,27 @@ def utc_offset_hours(country) -> F.Column:
     return lookup(country, config.COUNTRY_UTC_OFFSET_HOURS, config.DEFAULT_UTC_OFFSET_HOURS, T.IntegerType())
 
 
-def eur_rate(country) -> F.Column:
-    return lookup(country, config.COUNTRY_EUR_RATE, config.DEFAULT_EUR_RATE, schemas.RATE_TYPE)
+def with_eur_rate(df: DataFrame, rates: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Add ``exchange_rate`` of the rider's country."""
+    if not isinstance(rates, DataFrame):
+        return df.withColumn("exchange_rate", lookup("user_country", rates, config.DEFAULT_EUR_RATE, schemas.RATE_TYPE))
+    table = rates.select(F.col("user_country").alias("_rate_country"), F.col("rate").alias("_rate"))
+    rate = F.coalesce(F.col("_rate"), F.lit(config.DEFAULT_EUR_RATE)).cast(schemas.RATE_TYPE)
+    return df.join(table, F.col("user_country") == F.col("_rate_country"), "left").select(*df.columns, rate.alias("exchange_rate"))
+
 
+def local_time(time: str, time_zones: Mapping[str, str] | None) -> Column:
+    """A UTC time on the clocks of the rider's country."""
+    if time_zones is None:
+        return shift_hours(time, utc_offset_hours(F.col("user_country")))
+    zone = lookup("user_country", time_zones, "UTC", T.StringType())
+    return F.convert_timezone(F.lit("UTC"), zone, F.col(time))
 
-def with_local_calendar(df: DataFrame) -> DataFrame:
-    """Local times by the rider country's fixed offset, and calendar parts of the local start."""
-    offset = utc_offset_hours(F.col("user_country"))
-    start_local = shift_hours("start_at", offset)
+
+def with_local_calendar(df: DataFrame, time_zones: Mapping[str, str] | None = None) -> DataFrame:
+    """Local times in the rider's country, and calendar parts of the local start."""
     return df.select(
-        "*",
-        shift_hours("created_at", offset).alias("created_at_local"),
-        shift_hours("updated_at", offset).alias("updated_at_local"),
-        start_local.alias("start_at_local"),
+        "*", *(local_time(c, time_zones).alias(f"{c}_local") for c in ("created_at", "updated_at", "start_at"))
     ).select(
         "*",
         (F.weekday("start_at_local") + 1).cast(T.IntegerType()).alias("week_day"),
@@ -178,20 +208,18 @@ def with_local_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def with_price_eur(df: DataFrame) -> DataFrame:
+def with_price_eur(df: DataFrame, rates: Mapping[str, str] | DataFrame = config.COUNTRY_EUR_RATE) -> DataFrame:
     """Closing reason (trimmed, '' as NULL), the price kept with it, the rate and the euro price.
 
     The euro price is rounded half away from zero per row from the exact decimal product.
     """
     reason = blank_to_null("reason")
     price = F.when(reason.isNotNull(), F.col("price"))
-    rate = eur_rate(F.col("user_country"))
-    return df.select(
+    return with_eur_rate(df, rates).select(
         "*",
         reason.alias("reason_clean"),
         price.alias("price_kept"),
-        rate.alias("exchange_rate"),
-        F.round(price * rate / F.lit(100), 2).cast(schemas.EUR_TYPE).alias("price_eur"),
+        F.round(price * F.col("exchange_rate") / F.lit(100), 2).cast(schemas.EUR_TYPE).alias("price_eur"),
     )
 
 
@@ -254,11 +282,26 @@ def fact_trips(
 ) -> DataFrame:
     """The trip fact: one row per staged event, in the rider's local time, with durations,
     coordinates, euro price and point-in-time driver and car attributes."""
+    return fact_trips_restated(staged, dim_users, dim_drivers, dim_cars, DEFAULT_SETTINGS).drop("updated_at_utc")
+
+
+def fact_trips_restated(
+    staged: DataFrame, dim_users: DataFrame, dim_drivers: DataFrame, dim_cars: DataFrame, settings: FactSettings
+) -> DataFrame:
+    """The trip fact under the given settings, with the event's UTC update time as ``updated_at_utc``.
+
+    That time identifies an event together with its trip; local times may repeat when clocks go back.
+    """
+    lookup_at = "start_at_local"
+    if settings.forward_validity:
+        lookup_at = "start_at"
+        dim_users, dim_drivers, dim_cars = (
+            forward_intervals(dim, key) for dim, key in ((dim_users, "user_id"), (dim_drivers, "driver_id"), (dim_cars, "car_id")))
     step = with_trip_durations(staged)
     step = with_user_country(step, dim_users)
-    step = with_local_calendar(step)
-    step = with_price_eur(step)
-    step = with_driver_car(step, dim_drivers, dim_cars)
+    step = with_local_calendar(step, settings.time_zones)
+    step = with_price_eur(step, settings.rates)
+    step = with_driver_car(step, dim_drivers, dim_cars, lookup_at)
     closed_raw = F.col("reason").isNotNull()
     return step.select(
         "trip_id",
@@ -288,4 +331,5 @@ def fact_trips(
         "user_country",
         "driver_state",
         "car_type",
+        F.col("updated_at").alias("updated_at_utc"),
     )

@@ -442,3 +442,32 @@ def tenure_distribution(
 
 def trips_with_reason(fact: DataFrame) -> DataFrame:
     return closed_rows(fact)
+
+
+def country_report(fact: DataFrame) -> DataFrame:
+    """Per rider country: trips, revenue, spend per rider and real drivers per trip.
+
+    The first three count rows with a reason and a price; a row counts once, however many versions its
+    rider has. Drivers per trip are averaged over all trips; a trip without a real driver counts 0.
+    """
+    priced = F.col("reason").isNotNull() & F.col("price").isNotNull()
+    paid = F.when(priced, F.col("price_eur"))
+    money = fact.groupBy("user_country").agg(
+        F.count_distinct(F.when(priced, F.col("trip_id"))).alias("num_trips"),
+        F.sum(paid).alias("_revenue"),
+        F.count_distinct(F.when(priced, F.col("user_id"))).alias("num_riders"),
+        F.sum(F.when(F.col("user_id").isNotNull(), paid)).alias("_spent"),
+    )
+    real = F.when(F.col("driver_id") != config.PLACEHOLDER_ID, F.col("driver_id"))
+    drivers = (
+        fact.groupBy(F.col("user_country").alias("_country"), "trip_id").agg(F.count_distinct(real).alias("_drivers"))
+        .groupBy("_country").agg(F.sum("_drivers").alias("_drivers"), F.count("*").alias("_trips"))
+    )
+    return money.join(drivers, F.col("user_country").eqNullSafe(F.col("_country"))).select(
+        "user_country",
+        "num_trips",
+        round2("_revenue").alias("total_revenue_eur"),
+        "num_riders",
+        ratio_round2(F.col("_spent"), F.col("num_riders")).cast("double").alias("avg_spent_per_rider_eur"),
+        ratio_round2(F.col("_drivers"), F.col("_trips")).cast("double").alias("avg_drivers_per_trip"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack import schemas
-from ridestack.functions import has_text
+from ridestack.functions import has_text, micros_between
 from ridestack.operators.history import scd2_intervals
 
 
@@ -88,6 +88,13 @@ def compact_trip_events(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def event_gaps(raw_trips: DataFrame) -> DataFrame:
+    """(user_id, start_at, id, updated_at, v): seconds since the trip's previous event; none for its first."""
+    before = F.lag("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
+    gaps = raw_trips.select("user_id", "start_at", "id", "updated_at", (micros_between(before, "updated_at") / F.lit(1e6)).alias("v"))
+    return gaps.where("v IS NOT NULL")
+
+
 def staging_trips(raw_trips: DataFrame) -> DataFrame:
     """Compacted events with exactly two stops; the test drops rows, not whole trips."""
     return compact_trip_events(raw_trips).filter(F.array_size("stops") == 2).select(

@@ -113,6 +113,10 @@ class TableStore:
             return False
         return not self.spark.sql(f"SHOW PARTITIONS {self._name(name)} PARTITION (_batch = {_text(batch)})").isEmpty()
 
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """The rows of one batch; none if the table doesn't have it."""
+        return self.spark.table(self._name(name)).where(F.col("_batch") == batch).drop(*_BATCH.names)
+
     def create(self, name: str, schema: T.StructType, source: str = "parquet") -> None:
         """An empty table for batches, unless it exists."""
         self._create(name, schema, source, f"{self.root}/{name}/batches", partitioned=True)

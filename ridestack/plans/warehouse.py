@@ -1,5 +1,5 @@
 """The warehouse jobs: load change logs, land batches, rebuild history and the fact, check
-keys and publish the report views.
+keys and publish the reports.
 
 Tables of one database, with their files under one root folder (see :mod:`ridestack.plans.store`):
 
@@ -7,6 +7,7 @@ Tables of one database, with their files under one root folder (see :mod:`ridest
   the files of a batch also carry the landed file and line each row came from;
 * ``scd2_*``, ``staging_trips`` - staging tables, replaced on every rebuild;
 * ``dim_*``, ``fact_trips`` - core tables, replaced on every rebuild;
+* one table for each report, replaced on every full refresh;
 * ``rejects``, ``archive_rejects`` - quarantined lines, CSV, one file per landed file;
 * ``ingest_report`` - line counts per landed batch (``batch_id``) and file, one set per run.
 
@@ -23,6 +24,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,7 @@ from ridestack.sources.ndjson import conform_records, parse_lines, quarantine_re
 
 RAW_TABLES = {"trips": "raw_trips", "users": "raw_users", "drivers": "raw_drivers", "cars": "raw_cars"}
 DIMENSIONS = ("dim_users", "dim_drivers", "dim_cars")
+REPORTS_AT_ONCE = 4
 MOST_DAY_RANGES = 50  # a longer filter would cost more than it saves
 TARGETS = ("all", *config.ENTITIES)
 
@@ -315,14 +318,29 @@ def report_views(wh: Warehouse, as_of=None) -> dict[str, DataFrame]:
     }
 
 
-def publish_views(wh: Warehouse, as_of=None) -> list[str]:
-    """Register the reports as temporary views, queryable by name from ``spark.sql``."""
+def publish_reports(wh: Warehouse, as_of=None) -> list[str]:
+    """Store the reports as tables of the warehouse's database, all at once.
+
+    Any session that uses the database can query them by name; this one can do so right away. They
+    are rebuilt with every full refresh.
+    """
     views = report_views(wh, as_of)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    with wh.store.together():
+        # The reports are small and independent, so several are computed at a time.
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            list(pool.map(wh.store.replace, views, views.values()))
+    for name in views:
+        wh.table(name).createOrReplaceTempView(name)
     return list(views)
 
 
+def open_session(wh: Warehouse) -> SparkSession:
+    """A new session in which the warehouse's tables and reports go by their plain names."""
+    session = wh.spark.newSession()
+    session.sql(f"USE {wh.store.database}")
+    return session
+
+
 # ---------------------------------------------------------------------------- refresh
 
 
@@ -340,7 +358,7 @@ def refresh(
     entity of archive members).
 
     ``all`` lands every entity, rebuilds every staging and core table, runs the data tests and
-    publishes the report views; it returns the fact. A single entity lands only its own lines
+    publishes the reports; it returns the fact. A single entity lands only its own lines
     and rebuilds only its own tables, returning its dimension (or the fact for ``trips``,
     which needs the dimensions to exist). An unknown target, or a missing dimension, fails
     before anything is written.
@@ -358,7 +376,7 @@ def refresh(
         result = rebuild_all(wh) if target == "all" else rebuild_entity(wh, target)
         check(wh, entities)
     if target == "all":
-        publish_views(wh, as_of)
+        publish_reports(wh, as_of)
     return result
 
 

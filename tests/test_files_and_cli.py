@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridestack.__main__ import main
 from ridestack.plans.warehouse import Warehouse
 from ridestack.sources import ndjson
-from ridestack.sources.files import read_ndjson_files
+from ridestack.sources.files import lay_out_files, read_ndjson_files
 from ridestack.sources.tables import read_landing_lines
 
 
@@ -46,6 +46,28 @@ def test_lines_are_numbered_per_file_across_many_splits(spark):
     assert got == expected
 
 
+def test_laid_out_files_give_the_same_lines_at_any_split_size(spark, tmp_path):
+    # Line ends and texts mixed at random for the test.
+    rng = random.Random(11)
+    made = {f"{n}_trip.json": "".join(rng.choice(["", " ", "é{}", "x" * 30]) + rng.choice(["\n", "\r\n", "\r\r\n", "\r"]) for _ in range(300)) for n in range(4)}
+    made |= {"end_cars.json": "a\nb}", "é_users.json": "ü\nß", "one.json": "x", "empty_cars.json": ""}
+    rows = [(name, bytearray(text.encode())) for name, text in made.items()]
+    lay_out_files(spark.createDataFrame(rows, "file string, content binary"), str(tmp_path / "landed"))
+    written = {p.parent.name: p.read_bytes() for p in (tmp_path / "landed").rglob("part-*")}
+    assert sorted(written.values()) == sorted(t.encode() for t in made.values() if t)
+    want = []
+    for name, text in made.items():
+        lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+        want += [(name, n, line) for n, line in enumerate(lines[:-1] if not lines[-1] else lines, start=1)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97", "1000", "1000000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(map(tuple, read_ndjson_files(spark, str(tmp_path / "landed"), "*").collect())) == sorted(want)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_refresh_from_files_starts_an_empty_warehouse_and_is_idempotent(spark, sf0001):
     landed = read_landing_lines(spark, sf0001)
     by_file = {}

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import types as T
 
+from ridestack.operators import stats
 from ridestack.operators.stats import box_stats, exact_quantiles
 
 SCHEMA = T.StructType([T.StructField("g", T.StringType()), T.StructField("v", T.DoubleType())])
@@ -88,3 +89,22 @@ def test_exact_quantiles_order_infinities_and_nan(spark):
     values = spark.createDataFrame([("a", v) for v in (nan, inf, -inf, 0.5, -0.5)], SCHEMA)
     row = exact_quantiles(values, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0]).first()
     assert tuple(row)[1:6] == (5, -inf, -0.5, 0.5, inf) and math.isnan(row[6])
+
+
+def test_values_close_together_are_split_and_every_outlier_is_found(spark):
+    rng = random.Random(5)
+    # Half of the rows lie within 1 % of each other, and the large group has far outliers.
+    rows = [("hot", 1000 + rng.random() * 10) for _ in range(3000)] + [("hot", 10.0**n) for n in range(8)] + [("cold", rng.gauss(0, 9)) for _ in range(2500)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    counts = df.select("g", df["v"].alias("_v"))
+    sizes = [r["count"] for r in stats._bounded_bucket(counts, ["g"]).where("g = 'hot'").groupBy("_b").count().collect()]
+    assert max(sizes) < 40
+    found = box_stats(df, ["g"], "v", follow_values=True)
+    got = {r["g"]: r for r in found.collect()}
+    beyond = []
+    for g, (n, (q1, median, q3)) in _expected(rows, [0.25, 0.5, 0.75]).items():
+        values = [v for h, v in rows if h == g]
+        inside = [v for v in values if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
+        assert tuple(got[g])[1:] == pytest.approx((n, q1, median, q3, min(inside), max(inside), n - len(inside)))
+        beyond += [(g, v) for v in values if v not in inside]
+    assert sorted(map(tuple, stats.outliers(df, found, "g", "v").collect())) == sorted(beyond)
