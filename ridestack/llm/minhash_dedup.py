@@ -23,10 +23,11 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from ridestack.llm.components import connected_components
 from ridestack.llm.texts import map_texts
+from ridestack.llm.written import written
 
 BAND_PLACES = 5
 MISSED = 1e-8  # chance that two documents just at the limit meet in no bucket
-GROWTH = 16  # how many times more documents of a bucket are compared in each next step
+GROWTH = 256  # how many times more documents of a bucket are compared in each next step
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio in 64 bits
 _EMPTY = np.uint64(2**64 - 1)
@@ -122,7 +123,8 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("place").alias("first"),
         ).where("low < high").select("open", F.greatest("first", F.lit(float(wanted)) / F.col("n")).alias("up_to"))
         rest = placed.join(open_buckets, F.col("bucket") == F.col("open")).select(
-            *placed.columns, (F.col("place") <= F.col("up_to")).alias("leads")).checkpoint()
+            *placed.columns, (F.col("place") <= F.col("up_to")).alias("leads"))
+        rest = written(rest)
         if rest.isEmpty():
             return reached
         leaders = rest.where("leads").select(F.col("bucket").alias("in"), F.col("node").alias("b"), F.col("size").alias("b_size"),
@@ -133,11 +135,13 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
             .where((F.col("component") != F.col("b_component")) & (100 * smaller >= percent * larger))
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         )
-        found = _confirmed(pairs, sets, percent).checkpoint()
+        found = written(_confirmed(pairs, sets, percent))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            reached = connected_components(links).checkpoint()
+            reached = written(connected_components(links))
         members = rest.where("NOT leads").select(*members.columns)
+        if members.isEmpty():
+            return reached
         wanted *= GROWTH
 
 
@@ -150,33 +154,32 @@ def group_similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80
     have equal results, also if they repeat a key. Rows with a null key are reached but name no group; a
     group of them alone has a null id. Further columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("written"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     bands = band_count(percent)
     described = map_texts(rows, "text", lambda texts: _described(texts, shingle, bands),
                           {"size": pa.int64(), "node": pa.binary(), "buckets": pa.list_(pa.int64())}).checkpoint()
     # Equal sets are one node, however many documents have them.
-    nodes = described.where("size > 0").groupBy("node").agg(
-        F.min("key").alias("lowest"), F.min("written").alias("written"), F.min("size").alias("size"), F.min("buckets").alias("buckets")).checkpoint()
+    nodes = described.where("size > 0").withColumnRenamed("node", "digest").groupBy("digest").agg(
+        F.min("key").alias("lowest"), F.min("text_hash").alias("text_hash"), F.min("size").alias("size"), F.min("buckets").alias("buckets"),
+    ).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     index = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = index.groupBy(F.col("bucket").alias("shared")).agg(F.count("*").alias("n")).where("n > 1")
-    members = index.join(shared, F.col("bucket") == F.col("shared")).select("bucket", "node", "size").checkpoint()
-
-    # The full sets are made again, from one text each, for those documents that met another.
-    met = nodes.join(members.select("node").distinct(), "node").select(F.col("written").alias("wanted"))
-    texts = rows.join(met, F.col("written") == F.col("wanted"), "left_semi").groupBy("written").agg(F.first("text").alias("text"))
+    members = index.join(shared, F.col("bucket") == F.col("shared")).select("bucket", "node", "size")
 
-    def again(texts: list[str | None]) -> dict[str, list]:
-        sets = [shingle_set(t, shingle) for t in texts]
-        return {"node": [xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]}
+    members = written(members)
 
-    sets = map_texts(texts, "text", again, {"node": pa.binary(), "shingles": pa.list_(pa.int64())}).checkpoint()
+    # The full sets are made again, from one text each, for those documents that met another.
+    met = nodes.join(members.select("node").distinct(), "node").select("node", F.col("text_hash").alias("wanted"))
+    texts = rows.join(met, F.col("text_hash") == F.col("wanted")).groupBy("node").agg(F.first("text").alias("text"))
+    sets = map_texts(texts, "text", lambda texts: {"shingles": [shingle_set(t, shingle).view(np.int64) for t in texts]},
+                     {"shingles": pa.list_(pa.int64())}).checkpoint()
     reached = _groups(members, sets, percent)
     placed = nodes.withColumn("component", F.col("node"))
     if reached is not None:
         placed = nodes.join(reached.withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left").withColumn(
             "component", F.coalesce("component", "node"))
     names = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    groups = placed.select("node", "component").join(names, "component").select(F.col("node").alias("own"), "component_id")
+    groups = placed.select("digest", "component").join(names, "component").select(F.col("digest").alias("own"), "component_id")
     return described.join(groups, F.col("node") == F.col("own"), "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
