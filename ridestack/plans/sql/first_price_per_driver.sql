@@ -1,9 +1,9 @@
-SELECT f.driver, f.price, split_part(r.locale, '-', 2) AS locale_country
-FROM (
-    SELECT driver, "user", price,
-           row_number() OVER (PARTITION BY driver ORDER BY updated_at NULLS LAST, line_no) AS rn
-    FROM trip_log
-    WHERE trim(coalesce(reason, ''), ' ') <> '' AND price IS NOT NULL AND NOT isnan(price) AND price > 0
-) f
-LEFT JOIN riders r ON r.id = f."user"
-WHERE f.rn = 1
+WITH charged AS (
+    SELECT * FROM trip_log WHERE price > 0 AND NOT isnan(price) AND trim(reason, ' ') <> ''
+), earliest AS (
+    SELECT DISTINCT ON (driver) driver, price, "user" AS rider
+    FROM charged
+    ORDER BY driver, updated_at NULLS LAST, line_no
+)
+SELECT driver, price, split_part(locale, '-', 2) AS locale_country
+FROM earliest LEFT JOIN riders ON id = rider
