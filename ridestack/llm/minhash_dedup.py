@@ -5,10 +5,10 @@ sketch with a random value, and a place keeps the smallest value of the first ro
 rounds go on until no place is empty; if chance leaves some empty, last rounds fill them one by one. Two
 sketches agree in about the share of places that their sets have in common, and stay close to it.
 
-Documents that agree on a whole band of places meet in a bucket. There, a few of them are compared with
-all others on the full sets, and then leave. Buckets whose documents have all ended up in one group are
-done, so a large group of copies costs few comparisons; the others go on with more documents at a time,
-until every two documents of different groups have been compared.
+Documents that agree on a whole band of places meet in a bucket. There, one of them is compared with all
+others on the full sets. Buckets whose documents have all ended up in one group are done, so a large group
+of copies costs few comparisons. In the others, every two documents of different groups are compared, block
+by block within a task, and only the links that join two groups leave it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from ridestack.llm.written import written
 
 BAND_PLACES = 5
 MISSED = 1e-8  # chance that two documents just at the limit meet in no bucket
-GROWTH = 256  # how many times more documents of a bucket are compared in each next step
+BLOCK_SHINGLES = 1 << 18  # about how many shingles one block of a large bucket holds
+PACK_SHINGLES = 1 << 16  # about how many shingles of small buckets are compared in one go
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio in 64 bits
 _EMPTY = np.uint64(2**64 - 1)
@@ -108,41 +109,79 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """(node, component) of the linked sets among the members (bucket, node, size); None if nothing is linked."""
-    links = reached = None
-    wanted = 1
-    place = F.shiftrightunsigned(F.xxhash64("node"), 11).cast("double") / float(1 << 53)
-    while True:
-        placed = members.withColumn("component", F.col("node"))
-        if reached is not None:
-            placed = members.join(reached.withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left").select(
-                *members.columns, F.coalesce("component", "node").alias("component"))
-        placed = placed.withColumn("place", place)
-        open_buckets = placed.groupBy(F.col("bucket").alias("open")).agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("place").alias("first"),
-        ).where("low < high").select("open", F.greatest("first", F.lit(float(wanted)) / F.col("n")).alias("up_to"))
-        rest = placed.join(open_buckets, F.col("bucket") == F.col("open")).select(
-            *placed.columns, (F.col("place") <= F.col("up_to")).alias("leads"))
-        rest = written(rest)
-        if rest.isEmpty():
-            return reached
-        leaders = rest.where("leads").select(F.col("bucket").alias("in"), F.col("node").alias("b"), F.col("size").alias("b_size"),
-                                             F.col("component").alias("b_component"))
-        smaller, larger = F.least("size", "b_size"), F.greatest("size", "b_size")
-        pairs = (
-            rest.join(leaders, F.col("bucket") == F.col("in"))
-            .where((F.col("component") != F.col("b_component")) & (100 * smaller >= percent * larger))
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        )
-        found = written(_confirmed(pairs, sets, percent))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            reached = written(connected_components(links))
-        members = rest.where("NOT leads").select(*members.columns)
-        if members.isEmpty():
-            return reached
-        wanted *= GROWTH
+def links_in_bucket(nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets of different components. Components that are linked several times are joined once."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    numbered = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held = np.zeros(len(numbered), bool)
+    components, links = components.copy(), []
+    for i, (start, size) in enumerate(zip(starts[:-1], sizes[:-1], strict=True)):
+        later = components[i + 1 :]
+        if (later == components[i]).all():
+            continue
+        own, rest = numbered[start : start + size], starts[i + 1]
+        held[own] = True
+        both = np.add.reduceat(held[numbered[rest:]], starts[i + 1 :] - rest, dtype=np.int64)
+        held[own] = False
+        close = np.flatnonzero((100 * both >= percent * (size + sizes[i + 1 :] - both)) & (later != components[i]))
+        joined, first = np.unique(later[close], return_index=True)
+        links += [(int(nodes[i]), int(nodes[i + 1 + close[at]])) for at in first]
+        components[np.isin(components, joined)] = components[i]
+    return links
+
+
+def _compared_in_blocks(rest: DataFrame, total: int, percent: int) -> DataFrame:
+    """The links (a, b) within buckets, from rows of (bucket, node, component, shingles, blocks).
+
+    Small buckets are packed together. A large one is cut into blocks, and every two blocks meet in one
+    task, so a set is copied once for each block and not once for each other set.
+    """
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    pack = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(total // PACK_SHINGLES + 1)))
+    dealt = rest.withColumn("block", block).withColumn("other", F.explode(others)).select(
+        "bucket", "node", "component", "shingles", pack.alias("pack"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bucket").combine_chunks()
+        buckets, nodes, components = (rows[name].to_numpy() for name in ("bucket", "node", "component"))
+        sets = [s.values.to_numpy() for s in rows["shingles"]]
+        ends = [*(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
+        links, start = [], 0
+        for end in ends:
+            links += links_in_bucket(nodes[start:end], components[start:end], sets[start:end], percent)
+            start = end
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.groupBy("pack", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the linked sets among the members (bucket, node, size)."""
+    first = members.groupBy(F.col("bucket").alias("in")).agg(F.min_by(F.struct("node", "size"), F.xxhash64("node")).alias("first"))
+    smaller, larger = F.least("size", "first.size"), F.greatest("size", "first.size")
+    pairs = (
+        members.join(first, F.col("bucket") == F.col("in"))
+        .where((F.col("node") != F.col("first.node")) & (100 * smaller >= percent * larger))
+        .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+    )
+    links = written(_confirmed(pairs, sets, percent))
+    reached = written(connected_components(links)).withColumnRenamed("node", "known").withColumnRenamed("component", "found")
+    placed = members.join(reached, F.col("node") == F.col("known"), "left").select(
+        "bucket", "node", "size", F.coalesce("found", "node").alias("component"))
+    # The two of a pair have been compared already.
+    unsettled = written(
+        placed.groupBy(F.col("bucket").alias("open")).agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.max("size").alias("most"))
+        .where("low < high AND n > 2").select("open", (F.col("n") * F.col("most")).alias("shingles_in")))
+    total = unsettled.agg(F.sum("shingles_in")).first()[0]
+    if total is None:
+        return reached.toDF("node", "component")
+    blocks = F.ceil(F.col("shingles_in") / BLOCK_SHINGLES)
+    rest = placed.join(unsettled, F.col("bucket") == F.col("open")).join(sets.withColumnRenamed("node", "of"), F.col("node") == F.col("of"))
+    more = written(_compared_in_blocks(rest.select("bucket", "node", "component", "shingles", blocks.alias("blocks")), total, percent))
+    return connected_components(links.union(more))
 
 
 def group_similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,10 +213,8 @@ def group_similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80
     sets = map_texts(texts, "text", lambda texts: {"shingles": [shingle_set(t, shingle).view(np.int64) for t in texts]},
                      {"shingles": pa.list_(pa.int64())}).checkpoint()
     reached = _groups(members, sets, percent)
-    placed = nodes.withColumn("component", F.col("node"))
-    if reached is not None:
-        placed = nodes.join(reached.withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left").withColumn(
-            "component", F.coalesce("component", "node"))
+    placed = nodes.join(reached.withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left").withColumn(
+        "component", F.coalesce("component", "node"))
     names = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
     groups = placed.select("digest", "component").join(names, "component").select(F.col("digest").alias("own"), "component_id")
     return described.join(groups, F.col("node") == F.col("own"), "left").select(

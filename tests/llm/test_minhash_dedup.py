@@ -32,8 +32,9 @@ def _plain(rows, shingle, percent):
     return [(key, len(s), lowest.get(top(i))) for i, ((key, _), s) in enumerate(zip(rows, sets, strict=True))]
 
 
-@pytest.mark.parametrize(("shingle", "percent"), [(3, 85), (5, 80)])
-def test_groups_equal_a_comparison_of_all_sets(spark, shingle, percent):
+@pytest.mark.parametrize(("shingle", "percent", "block"), [(3, 85, 1 << 18), (5, 80, 300)])
+def test_groups_equal_a_comparison_of_all_sets(spark, monkeypatch, shingle, percent, block):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
     rng = random.Random(percent)
     # Odd texts made up for the test: empty, short, repeated, and chains of ever more changed copies.
     texts = [None, "", " \n", "one", "One", "one two", "ONE two", "a b c", "a b c a b c", "x " * 3000, None]
@@ -75,3 +76,15 @@ def test_sketches_fill_up_and_estimate_the_similarity():
         assert (one < 2**64 - 1).all()
         true = shared / (2 * size - shared) if size > 1 else 1.0
         assert abs((one == two).mean() - true) < 0.1
+
+
+def test_texts_that_share_much_but_too_little_stay_apart(spark, monkeypatch):
+    # Half of each text is common to all, so they meet in many buckets; a few are copies with one new word.
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 2000)
+    rng = random.Random(4)
+    common = [str(i) for i in range(70)]
+    texts = [[*common, *(str(rng.random()) for _ in range(25))] for _ in range(80)]
+    texts += [[*text[:-1], "new"] for text in texts[::9]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = minhash.group_similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert sorted(map(tuple, got)) == _plain(rows, 3, 85)
