@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
 FIRST_DEPTH = 16
-# Larger components are cut to this, so that a score fits 64 bits for up to 128 dimensions.
-MAX_COMPONENT = 1 << 28
+LONG_END = float(1 << 63)
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
     """floor(scale * x) of every component; null for a vector that is null or holds a null, a NaN
-    or an infinity."""
-    whole = F.transform(vector, lambda x: F.floor(F.greatest(F.least(
-        x.cast("double") * scale, F.lit(float(MAX_COMPONENT))), F.lit(-float(MAX_COMPONENT)))))
+    or an infinity. A result beyond 64 bits is an error."""
+    def whole_number(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < LONG_END, F.floor(scaled)).otherwise(F.raise_error(F.lit("a component needs more than 64 bits")))
+
+    whole = F.transform(vector, whole_number)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < F.lit(math.inf), F.lit(False)))
     return F.when(finite, whole)
 
@@ -80,7 +82,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = B
 
     Both inputs have `id` and a `vector` of whole numbers. Rows where either is null take no part,
     and a query doesn't find its own id. Equal scores are ranked by id. Fewer candidates give fewer
-    rows; repeated rows are found once for each copy. Every block of queries meets every block of
+    rows; repeated rows are found once for each copy. A score beyond 64 bits is an error. Every block of queries meets every block of
     candidates once, and a block's size is fixed, so memory doesn't depend on the input.
     """
     usable = "id IS NOT NULL AND vector IS NOT NULL"
@@ -96,14 +98,19 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = B
         found = []
         if len(asked) and len(block):
             both = _matrix(pd.concat([asked["vector"], block["vector"]]))
-            # Doubles hold these whole numbers exactly, and multiply faster.
-            if both.shape[1] * float(np.abs(both).max(initial=0)) ** 2 < 2**53:
+            # Doubles multiply fastest, and hold small whole numbers exactly; Python's own integers hold any.
+            largest = both.shape[1] * float(max(both.max(initial=0), -float(both.min(initial=0)))) ** 2
+            if largest < 2**53:
                 both = both.astype(np.float64)
+            elif largest >= 2**62:
+                both = both.astype(object)
             vectors, ids = both[len(asked) :], block["id"].to_numpy()
             order = np.argsort(vectors, axis=0)
             for query_id, query in zip(asked["id"], both[: len(asked)], strict=True):
                 best = threshold_search(query, ids, vectors, order, k + int((ids == query_id).sum()))
                 found += [(query_id, ids[place], int(score)) for score, place in best if ids[place] != query_id]
+            if any(abs(score) >= LONG_END for _, _, score in found):
+                raise OverflowError("the score of a nearest vector needs more than 64 bits")
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     keys = ["block", "query_block"]

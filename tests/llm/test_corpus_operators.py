@@ -65,6 +65,18 @@ def test_top_k_equals_a_full_scan_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("large", [2.0**26, 2.0**46])
+def test_large_components_are_searched_exactly(spark, large):
+    # With the small components, single scores fit 64 bits, although those of other pairs may not.
+    rows = [(0, [0.5, 0.25]), (1, [large, -large]), (2, [large, -large + 256]), (3, [large + 1, -large]), (4, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "id long, embedding array<double>")
+    vectors = vectors.select("id", exact_topk.quantize(vectors["embedding"]).alias("vector"))
+    got = exact_topk.top_k(vectors.where("id = 0"), vectors, 5).collect()
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    scores = sorted((-sum(a * b for a, b in zip(whole[0], v, strict=True)), i) for i, v in whole.items() if i)
+    assert [tuple(r) for r in sorted(got)] == [(0, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+
+
 def test_pipeline_keeps_whole_documents(spark, data_root):
     docs = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert docs.count() > 50 and docs.where("NOT restored").isEmpty()
