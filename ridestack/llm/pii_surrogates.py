@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
+# Titles that tell no gender stand with the first ones.
+MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Dr", "Prof")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 # Given names and the syllables of surnames, by script.
 NAMES = {
@@ -28,6 +29,7 @@ NAMES = {
     },
 }
 TITLE = "(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\b\.?"
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)?"
 # Between two digits of a telephone number stands at most one of these.
 GAP = "[ ./-]?"
 PHONES = (
@@ -42,11 +44,12 @@ PHONES = (
 # What a telephone number keeps: its country code, or the zeros before an area code.
 DIALLED_FIRST = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0+)"
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # Possessive, as a repeated group that can be given back overflows the stack on long names.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:([ -]?)\d{4})(?:[ -]?\d{4}){1,2}(?:[ -]?\d{1,3})?(?!\d)",
     "phone": "|".join(PHONES),
-    "name": rf"\b{TITLE} \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"\b{TITLE} {NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 DIGITS = "0123456789"
@@ -103,7 +106,7 @@ def _respell(entity: Column, stream: Column, from_place: Column) -> Column:
     The n-th letter or digit depends on the n-th part of the stream only, so other punctuation
     changes nothing else. The stream repeats after 32 places.
     """
-    def respelt(char: Column, place: Column) -> Column:
+    def respelt(char: Column, place: Column, stream: Column) -> Column:
         number = _number(stream, F.pmod(place, F.lit(32)) * 4, 26)
         lower = F.substr(F.lit(LETTERS), number + 1, F.lit(1))
         return (
@@ -112,7 +115,9 @@ def _respell(entity: Column, stream: Column, from_place: Column) -> Column:
             .when(char.rlike("^[a-z]$"), lower).when(char.rlike("^[A-Z]$"), F.upper(lower)).otherwise(char)
         )
 
-    return F.array_join(F.transform(F.filter(F.split(entity, ""), lambda c: c != ""), respelt), "")
+    # The stream stands in an array of its own, so that it is derived once and not for every character.
+    chars = F.filter(F.split(entity, ""), lambda c: c != "")
+    return F.get(F.transform(F.array(stream), lambda once: F.array_join(F.transform(chars, lambda c, at: respelt(c, at, once)), "")), 0)
 
 
 def _name(part: Column, stream: Column, attempt: Column) -> Column:
@@ -136,7 +141,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity or a part of a name, in its own format.
 
     Cards keep their first digit and telephone numbers their country code or leading zeros; an e-mail address keeps
-    its top-level domain, and all parts of an IP address stay in range.
+    its top-level domain, and all parts of an IP address stay in range. Where the corpus leaves few of a form free,
+    later attempts are longer.
     """
     kind, stream = _kind(entity), _bytes(key, identity(entity), attempt)
     digits = F.regexp_replace(entity, r"\D", "")
@@ -151,10 +157,13 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         .otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["used"].alias("used"))),
         lambda acc: acc["out"])
     ending = F.regexp_extract(entity, r"\.[A-Za-z0-9-]+$", 0)
-    address = F.concat(_respell(F.substr(entity, F.lit(1), F.length(entity) - F.length(ending)), stream, F.lit(0)), ending)
+    letters = F.translate(F.substr(stream, F.lit(1), 4 * attempt), DIGITS, "ghijklmnop")
+    more_digits = F.translate(F.substr(stream, F.lit(1), F.greatest(attempt - 3, F.lit(0))), "abcdef", "012345")
+    address = F.concat(letters, _respell(F.substr(entity, F.lit(1), F.length(entity) - F.length(ending)), stream, F.lit(0)), ending)
     ip = F.concat_ws(".", _number(stream, 0, 223) + 1, *(_number(stream, at, 256) for at in (4, 8, 12)))
     return (
-        F.when(kind == "email", address).when(kind == "ip", ip).when(kind.isin("name", "given"), _name(entity, stream, attempt)).otherwise(filled)
+        F.when(kind == "email", address).when(kind == "ip", ip).when(kind.isin("name", "given"), _name(entity, stream, attempt))
+        .otherwise(F.concat(filled, more_digits))
     )
 
 
