@@ -26,12 +26,14 @@ from ridestack.plans import (
     changes,
     checks,
     core,
+    corrections,
     dashboard,
     fleet,
     forecast,
     lineage,
     profiling,
     reports,
+    retention,
     staging,
     utilisation,
 )
@@ -572,6 +574,15 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(_fact(spark, folder), FORECAST_FROM)
 
 
+def rider_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.rider_retention(_fact(spark, folder))
+
+
+def discarded_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored or landed records that repeat a stored version with other values."""
+    return corrections.discarded_corrections(read_parsed(spark, folder), PARSED_TABLES, read_landing_lines(spark, folder))
+
+
 def landed_line_fate(spark: SparkSession, folder: str) -> DataFrame:
     wh = built_warehouse(spark, folder)
     return lineage.line_fates(read_landing_lines(spark, folder), {e: wh.table(t) for e, t in RAW_TABLES.items()})
