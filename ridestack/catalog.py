@@ -290,7 +290,7 @@ def trips_with_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.daily_revenue(revenue_over_time(spark, folder))
+    return dashboard.daily_revenue(_fact(spark, folder))
 
 
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,8 +335,7 @@ def map_center(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heatmap_points(spark: SparkSession, folder: str) -> DataFrame:
-    fact = _fact(spark, folder)
-    return dashboard.heatmap_points(reports.hotspots_start(fact), reports.hotspots_end(fact))
+    return dashboard.heatmap_points(_fact(spark, folder))
 
 
 # ---------------------------------------------------------------------------- profiling

@@ -8,18 +8,16 @@ from pyspark.sql import types as T
 
 from ridestack import config
 from ridestack.operators.stats import box_stats, minmax_scale
-from ridestack.plans.reports import closed_rows
+from ridestack.plans.reports import closed_rows, priced_rows, revenue_measures, trips_by_cell
 
 # Accuracy of the approximate quartiles: rank error at most n / accuracy.
 APPROX_QUARTILE_ACCURACY = 10_000
 
 
-def daily_revenue(revenue_over_time: DataFrame) -> DataFrame:
-    return (
-        revenue_over_time.filter(F.col("aggregation_level") == F.lit("daily"))
-        .select("trip_date", "num_trips", "total_revenue_eur", "avg_trip_price_eur")
-        .orderBy("trip_date")
-    )
+def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Priced trips and revenue per local day, without the subtotals of the full report."""
+    dated = priced_rows(fact).filter(F.col("start_day").isNotNull())
+    return dated.groupBy(F.col("start_day").alias("trip_date")).agg(*revenue_measures()).orderBy("trip_date")
 
 
 def top_drivers(driver_performance: DataFrame, n: int = config.TOP_DRIVERS) -> DataFrame:
@@ -126,10 +124,9 @@ def map_center(top_routes: DataFrame, hotspots_start: DataFrame) -> DataFrame:
     return routes.unionByName(spots)
 
 
-def heatmap_points(hotspots_start: DataFrame, hotspots_end: DataFrame) -> DataFrame:
+def heatmap_points(fact: DataFrame) -> DataFrame:
     """Origin and destination cells in one weighted set; cells without coordinates dropped."""
     cols = ["user_country", "lat", "lon", "num_trips"]
-    both = hotspots_start.select(F.lit("start").alias("kind"), *cols).unionByName(
-        hotspots_end.select(F.lit("end").alias("kind"), *cols)
-    )
+    starts, ends = (trips_by_cell(fact, end).select(F.lit(end).alias("kind"), *cols) for end in ("start", "end"))
+    both = starts.unionByName(ends)
     return both.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())

@@ -80,6 +80,15 @@ def revenue_by_country(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_measures() -> list[F.Column]:
+    """Priced trips, their revenue and average price."""
+    return [
+        _trips().alias("num_trips"),
+        round2(F.sum("price_eur")).alias("total_revenue_eur"),
+        avg_round2("price_eur").alias("avg_trip_price_eur"),
+    ]
+
+
 def revenue_over_time(fact: DataFrame) -> DataFrame:
     """Priced trips and revenue per local day, month and year, with subtotals and a grand total.
 
@@ -93,11 +102,7 @@ def revenue_over_time(fact: DataFrame) -> DataFrame:
         "trip_id",
         "price_eur",
     )
-    measures = [
-        _trips().alias("num_trips"),
-        round2(F.sum("price_eur")).alias("total_revenue_eur"),
-        avg_round2("price_eur").alias("avg_trip_price_eur"),
-    ]
+    measures = revenue_measures()
     levels = (
         priced.rollup("trip_year", "trip_month", "trip_date")
         .agg(*measures, F.grouping_id().alias("_gid"))
@@ -280,26 +285,30 @@ def top_routes_by_country(fact: DataFrame, k: int = config.TOP_ROUTES_PER_COUNTR
     )
 
 
-def _hotspots(fact: DataFrame, lat: str, lon: str) -> DataFrame:
+def trips_by_cell(fact: DataFrame, end: str) -> DataFrame:
+    """Priced trips per country and cell of the `start` or `end` of the trip, in no order."""
     return (
         priced_rows(fact)
-        .groupBy("user_country", F.round(lat, 3).alias("lat"), F.round(lon, 3).alias("lon"))
+        .groupBy("user_country", F.round(f"{end}_lat", 3).alias("lat"), F.round(f"{end}_lon", 3).alias("lon"))
         .agg(F.count(F.lit(1)).alias("num_trips"))
-        .orderBy(
-            F.col("num_trips").desc(),
-            F.col("user_country").asc_nulls_last(),
-            F.col("lat").asc_nulls_last(),
-            F.col("lon").asc_nulls_last(),
-        )
+    )
+
+
+def _busiest_first(cells: DataFrame) -> DataFrame:
+    return cells.orderBy(
+        F.col("num_trips").desc(),
+        F.col("user_country").asc_nulls_last(),
+        F.col("lat").asc_nulls_last(),
+        F.col("lon").asc_nulls_last(),
     )
 
 
 def hotspots_start(fact: DataFrame) -> DataFrame:
-    return _hotspots(fact, "start_lat", "start_lon")
+    return _busiest_first(trips_by_cell(fact, "start"))
 
 
 def hotspots_end(fact: DataFrame) -> DataFrame:
-    return _hotspots(fact, "end_lat", "end_lon")
+    return _busiest_first(trips_by_cell(fact, "end"))
 
 
 def _median_eur(rows: DataFrame, group: str, eur: F.Column) -> DataFrame:

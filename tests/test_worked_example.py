@@ -114,5 +114,5 @@ def test_revenue_rollup_levels(example):
     rows = reports.revenue_over_time(example["fact"]).collect()
     assert [r.aggregation_level for r in rows] == ["daily", "monthly", "yearly", "total"]
     assert all(r.num_trips == 1 and r.total_revenue_eur == 6.38 for r in rows)
-    daily = dashboard.daily_revenue(reports.revenue_over_time(example["fact"])).collect()
+    daily = dashboard.daily_revenue(example["fact"]).collect()
     assert [tuple(r) for r in daily] == [(dt.date(2021, 9, 9), 1, 6.38, 6.38)]
