@@ -61,7 +61,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them restores the text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = pieces.encode_documents(docs, pieces.default_vocabulary())
+    coded = pieces.encode_documents(docs, pieces.default_vocabulary(), keep_text=False)
     return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")
 
 
