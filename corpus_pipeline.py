@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into piece ids."""
-    coded = piece_codec.encode_documents(docs, piece_codec.default_vocabulary())
+    coded = piece_codec.encode_documents(docs, piece_codec.default_vocabulary(), keep_text=False)
     return coded.select("doc_id", "source", "lang", "ids", "restored")
 
 
