@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that read alike.
 
-E-mail addresses, telephone numbers, payment cards, IP addresses and names after a title are found by
-pattern. Each gets a surrogate derived from a secret key and the entity itself: the same entity has
+E-mail addresses, telephone numbers, payment cards, bank accounts, social security numbers, IP addresses
+and names after a title are found by pattern, and so are the surnames where they stand alone in the same
+text. Initials after a title change, those after a given name are left out. Each entity gets a surrogate derived from a secret key and the entity itself: the same entity has
 the same surrogate in every document, however it is punctuated, and the surrogate keeps its kind,
 format, script and gender. All entities of the corpus are then checked together: no two may share
 a surrogate, and none may be the real data of somebody else; those that do are derived again.
@@ -9,6 +10,8 @@ a surrogate, and none may be the real data of somebody else; those that do are d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ NAMES = {
 }
 TITLE = "(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\b\.?"
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)?"
+INITIALS = r"(?:\p{Lu}\.[ -]?)+"
 # Between two digits of a telephone number stands at most one of these.
 GAP = "[ ./-]?"
 PHONES = (
@@ -47,9 +51,13 @@ PATTERNS = {
     # Possessive, as a repeated group that can be given back overflows the stack on long names.
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    "ip6": r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    # International bank account numbers hold mostly digits.
+    "account": r"(?<![A-Za-z0-9])(?=[A-Z]{2}(?:[A-Z ]{0,6}\d){8})[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:([ -]?)\d{4})(?:[ -]?\d{4}){1,2}(?:[ -]?\d{1,3})?(?!\d)",
     "phone": "|".join(PHONES),
-    "name": rf"\b{TITLE} {NAME}(?: {NAME})?",
+    "name": rf"\b{TITLE} (?:{INITIALS})?{NAME}(?: (?:{INITIALS})?{NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 DIGITS = "0123456789"
@@ -57,27 +65,39 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SMALL_TABLE = 10_000  # documents; up to this many are broadcast
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value is planned and worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (
-        F.when(entity.contains("@"), "email").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+        F.when(entity.contains("@"), "email").when(entity.contains(":"), "ip6").when(entity.rlike(r"^[A-Z]{2}\d{2}"), "account")
+        .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
         .when(entity.rlike("^[mf] "), "given").when(digits == 0, "name").when((digits >= 12) & ~entity.rlike("^[+(0]"), "card")
         .otherwise("phone")
     )
 
 
 def _title(entity: Column) -> Column:
-    """The title before a name; null for other entities."""
-    return F.when(_kind(entity) == "name", F.regexp_extract(entity, f"^{TITLE}", 0))
+    """The title before a name; null for other entities and for a surname alone."""
+    return F.when(_kind(entity) == "name", F.nullif(F.regexp_extract(entity, f"^({TITLE}) ", 1), F.lit("")))
+
+
+def _initials(entity: Column) -> Column:
+    """Initials between title and surname; null where there are none."""
+    return F.nullif(F.regexp_extract(entity, f"^{TITLE} ({INITIALS})", 1), F.lit(""))
 
 
 def parts(entity: Column) -> Column:
     """What has a surrogate of its own: a person's given name, after an m or f for the gender, and the surname.
 
-    So a person is the same with another title or without the given name. Other entities have one part.
+    So a person is the same with another title or without the given name. Initials are no part: there are too few of
+    them to give each its own. Other entities have one part.
     """
     title = _title(entity)
-    words = F.split(F.substr(entity, F.length(title) + 2), " ")
+    words = F.split(F.regexp_replace(F.substr(entity, F.length(title) + 2), INITIALS, ""), " ")
     gender = F.when(F.regexp_replace(title, r"\.", "").isin(*FEMALE_TITLES), "f ").otherwise("m ")
     return F.when(title.isNull(), F.array(entity)).when(
         F.size(words) > 1, F.array(F.concat(gender, F.get(words, 0)), F.get(words, 1))).otherwise(words)
@@ -85,9 +105,14 @@ def parts(entity: Column) -> Column:
 
 def identity(entity: Column) -> Column:
     """What stays the same when an entity, or a part of a name, is written in another way: `kind:value`."""
-    kind = _kind(entity)
-    value = F.when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
-    return F.concat_ws(":", kind, value)
+    def kind_and_value(entity: Column, kind: Column) -> Column:
+        value = (
+            F.when(kind.isin("card", "phone", "social"), F.regexp_replace(entity, r"\D", ""))
+            .when(kind == "account", F.regexp_replace(entity, " ", "")).otherwise(F.lower(entity))
+        )
+        return F.concat_ws(":", kind, value)
+
+    return _let(entity, lambda entity: _let(_kind(entity), lambda kind: kind_and_value(entity, kind)))
 
 
 def _bytes(key: str, who: Column, attempt: Column) -> Column:
@@ -115,9 +140,8 @@ def _respell(entity: Column, stream: Column, from_place: Column) -> Column:
             .when(char.rlike("^[a-z]$"), lower).when(char.rlike("^[A-Z]$"), F.upper(lower)).otherwise(char)
         )
 
-    # The stream stands in an array of its own, so that it is derived once and not for every character.
     chars = F.filter(F.split(entity, ""), lambda c: c != "")
-    return F.get(F.transform(F.array(stream), lambda once: F.array_join(F.transform(chars, lambda c, at: respelt(c, at, once)), "")), 0)
+    return _let(stream, lambda once: F.array_join(F.transform(chars, lambda c, at: respelt(c, at, once)), ""))
 
 
 def _name(part: Column, stream: Column, attempt: Column) -> Column:
@@ -140,19 +164,24 @@ def _name(part: Column, stream: Column, attempt: Column) -> Column:
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity or a part of a name, in its own format.
 
-    Cards keep their first digit and telephone numbers their country code or leading zeros; an e-mail address keeps
+    Cards keep their first digit, bank accounts their country and telephone numbers their country code or leading zeros; an e-mail address keeps
     its top-level domain, and all parts of an IP address stay in range. Where the corpus leaves few of a form free,
     later attempts are longer.
     """
-    kind, stream = _kind(entity), _bytes(key, identity(entity), attempt)
-    digits = F.regexp_replace(entity, r"\D", "")
+    return _let(entity, lambda entity: _let(_kind(entity), lambda kind: _let(
+        _bytes(key, identity(entity), attempt), lambda stream: _derived(entity, kind, stream, attempt))))
+
+
+def _derived(entity: Column, kind: Column, stream: Column, attempt: Column) -> Column:
+    """The surrogate made from the stream of an entity."""
+    digits = F.regexp_replace(entity, F.when(kind == "account", " ").otherwise(r"\D"), "")
     # Numbers are respelt without punctuation, then put back into the punctuation of the entity.
-    kept = F.when(kind == "card", F.lit(1)).otherwise(F.length(F.regexp_replace(F.regexp_extract(entity, DIALLED_FIRST, 0), r"\D", "")))
+    kept = F.when(kind == "card", F.lit(1)).when(kind == "account", F.lit(2)).otherwise(F.length(F.regexp_replace(F.regexp_extract(entity, DIALLED_FIRST, 0), r"\D", "")))
     fresh = _respell(digits, stream, kept)
     shape = F.filter(F.split(entity, ""), lambda c: c != "")
     filled = F.aggregate(
         shape, F.struct(F.lit("").alias("out"), F.lit(0).alias("used")),
-        lambda acc, c: F.when(c.rlike("^[0-9]$"), F.struct(
+        lambda acc, c: F.when(c.rlike("^[0-9A-Z]$"), F.struct(
             F.concat(acc["out"], F.substr(fresh, acc["used"] + 1, F.lit(1))).alias("out"), (acc["used"] + 1).alias("used")))
         .otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["used"].alias("used"))),
         lambda acc: acc["out"])
@@ -161,18 +190,30 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     more_digits = F.translate(F.substr(stream, F.lit(1), F.greatest(attempt - 3, F.lit(0))), "abcdef", "012345")
     address = F.concat(letters, _respell(F.substr(entity, F.lit(1), F.length(entity) - F.length(ending)), stream, F.lit(0)), ending)
     ip = F.concat_ws(".", _number(stream, 0, 223) + 1, *(_number(stream, at, 256) for at in (4, 8, 12)))
+    # The range that is set aside for examples.
+    ip6 = F.concat_ws(":", F.lit("2001"), F.lit("db8"), *(F.substr(stream, F.lit(at), F.lit(4)) for at in range(1, 25, 4)))
     return (
-        F.when(kind == "email", address).when(kind == "ip", ip).when(kind.isin("name", "given"), _name(entity, stream, attempt))
+        F.when(kind == "email", address).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind.isin("name", "given"), _name(entity, stream, attempt))
         .otherwise(F.concat(filled, more_digits))
     )
 
 
+def _pattern(entities: Column) -> Column:
+    """The pattern for a text with these entities: surnames that follow a title are also found alone."""
+    titled = F.filter(entities, lambda e: _title(e).isNotNull())
+    surnames = F.array_distinct(F.transform(titled, lambda e: F.element_at(parts(e), -1)))
+    alone = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}'’-])(?:"), F.array_join(surnames, "|"), F.lit(r")(?![\p{L}-]|['’]\p{Lu})"))
+    return F.when(F.size(surnames) > 0, alone).otherwise(F.lit(ENTITY))
+
+
 def find_entities(text: Column) -> Column:
     """All entities of a text in order. Texts without a digit, an @ or a title aren't searched."""
     possible = text.rlike("[0-9@]")
     for title in MALE_TITLES + FEMALE_TITLES:
         possible = possible | text.contains(title)
-    return F.when(possible, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.when(possible, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return _let(found, lambda found: F.when(
+        F.exists(found, lambda e: _title(e).isNotNull()), F.regexp_extract_all(text, _pattern(found), F.lit(0))).otherwise(found))
 
 
 def derive_again(entities: DataFrame, key: str) -> DataFrame:
@@ -221,8 +262,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         new = surrogate(part, key, F.coalesce(F.element_at(moved, identity(part)), F.lit(0)))
         return F.regexp_replace(new, "^[mf] ", "")
 
-    changed = F.transform("_entities", lambda e: F.concat_ws(" ", _title(e), F.transform(parts(e), changed_part)))
-    between = F.split(F.col(text), ENTITY)
+    def changed_initials(entity: Column) -> Column:
+        return _respell(F.trim(_initials(entity)), _bytes(key, entity, F.lit(0)), F.lit(0))
+
+    changed = F.transform("_entities", lambda e: F.concat_ws(" ", _title(e), changed_initials(e), F.transform(parts(e), changed_part)))
+    between = F.split(F.col(text), _pattern(F.col("_entities")))
     # There is one piece of text more than there are entities.
     joined = F.array_join(F.zip_with(between, changed, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     return (
