@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from ridestack.llm.texts import map_texts
 
 SPACE = "▁"  # how vocabularies write a space
-CACHED_WORDS = 400_000  # results kept for words up to BLOCK characters, since most words repeat
+CACHED_WORDS = 1_000_000  # results kept for words up to BLOCK characters, since most words repeat
 CACHED_PAIRS = 1_000_000
 UNKNOWN_PENALTY = 10.0
 BLOCK = 256  # characters a search takes up at a time
