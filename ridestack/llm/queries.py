@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestack.llm import exact_topk as search
@@ -40,11 +40,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every credential-like span of every document, and how many of them look live."""
     found = secrets.scan_secrets(_table(spark, folder, "documents"))
-    kinds = F.transform("secrets", lambda s: s["kind"])
     base = secrets.KINDS[:3]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter(kinds, lambda k, i=i: k == i)).cast("long").alias(f"n_{name}") for i, name in enumerate(base)),
+        *(count(kind).alias(f"n_{name}") for kind, name in enumerate(base)),
         F.sha2(secrets.describe_spans(F.col("secrets"), base), 256).alias("base_sha256"),
         secrets.describe_spans(F.col("secrets"), secrets.KINDS).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).alias("n_live"),
