@@ -15,6 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Rows that one task sorts at a time, a few hundred bytes each.
+ROWS_TOGETHER = 500_000
+
+
+def together_by(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """Bring all rows of a key into one partition, for windows over it.
+
+    Large tables get more partitions than the session's default, so that the rows sorted by one task
+    don't grow with the table and needn't be spilled. ``rows`` saves counting a table that isn't stored.
+    """
+    partitions = -(-(df.count() if rows is None else rows) // ROWS_TOGETHER)
+    if partitions <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(key)
+    return df.repartition(partitions, key)
+
+
+def first_together(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """Keep the row of each key that sorts first, for logs in which few keys repeat.
+
+    Unlike :func:`first_per_key`, it sorts the rows once, after the shuffle. The rows come together by
+    ``keys[0]``, so those of one entity stay neighbours.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return together_by(df, keys[0]).withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def _ordering_struct(order_by: Sequence[str | Column]) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     # Rows whose ordering value is NULL rank after every non-NULL value.
@@ -38,18 +64,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     return agg.select(*[F.col(k) for k in keys], "_row.*").select(*df.columns)
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Keep, for each key, the row that sorts last by ``order_by``; NULL ranks below every value."""
-    others = [c for c in df.columns if c not in keys]
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    parts = []
-    for i, c in enumerate(cols):
-        parts.append(c.isNotNull().alias(f"_n{i}"))
-        parts.append(c.alias(f"_v{i}"))
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*parts)).alias("_row"))
-    return agg.select(*[F.col(k) for k in keys], "_row.*").select(*df.columns)
-
-
 def load_first_wins(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Initial load of a change log: drop rows with a NULL key part, then first row per key wins."""
     cond = None

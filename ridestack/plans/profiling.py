@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ridestack import config
 from ridestack.functions import has_text, round2
 from ridestack.operators import profile
-from ridestack.operators.history import first_per_key, last_per_key
+from ridestack.operators.history import first_per_key, first_together
 
 TABLE_NAMES = {"trips": "trip_log", "users": "riders", "drivers": "drivers", "cars": "cars"}
 ID_COLUMNS = {"trips": "id", "users": "id", "drivers": "id", "cars": "_id"}
@@ -150,14 +150,10 @@ def unpriced_reasons(trip_log: DataFrame) -> DataFrame:
 
 def latest_trip_event(trip_log: DataFrame) -> DataFrame:
     """Newest event per trip (NULL time ranks lowest); ties are broken by line number."""
-    newest = last_per_key(
-        trip_log.filter(F.col("id").isNotNull()).select("id", "updated_at", "line_no", "reason", "driver", "car", "price", "stops"),
-        ["id"],
-        ["updated_at", "line_no"],
-    )
-    return newest.select(
-        "id", "updated_at", "reason", "driver", "car", "price", F.array_size("stops").alias("num_stops")
-    )
+    events = trip_log.filter(F.col("id").isNotNull()).select(
+        "id", "updated_at", "line_no", "reason", "driver", "car", "price", F.array_size("stops").alias("num_stops"))
+    newest = first_together(events, ["id"], [F.col("updated_at").desc_nulls_last(), F.col("line_no").desc_nulls_last()])
+    return newest.drop("line_no")
 
 
 def stop_count_distribution(trip_log: DataFrame) -> DataFrame:

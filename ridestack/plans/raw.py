@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridestack import schemas
 from ridestack.functions import nan_to_null
-from ridestack.operators.history import load_first_wins
+from ridestack.operators.history import first_together
 
 RAW_KEYS = {
     "trips": ("id", "updated_at"),
@@ -67,7 +67,8 @@ CONFORM_PARSED = {
 def initial_raw(entity: str, parsed: DataFrame) -> DataFrame:
     """One row per (id, updated_at) of a parsed change log; the smallest line_no wins."""
     conformed = CONFORM_PARSED[entity](parsed)
-    loaded = load_first_wins(conformed, RAW_KEYS[entity], ["line_no"])
+    keys = RAW_KEYS[entity]
+    loaded = first_together(conformed.dropna(subset=list(keys)), keys, [F.col("line_no").asc_nulls_last()])
     return loaded.select(*schemas.RAW_SCHEMAS[entity].fieldNames())
 
 

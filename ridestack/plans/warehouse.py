@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestack import config, schemas
-from ridestack.operators.history import unseen_versions
+from ridestack.operators.history import together_by, unseen_versions
 from ridestack.plans import checks, core, reports, staging
 from ridestack.plans.raw import RAW_KEYS, initial_raw
 from ridestack.plans.store import TableStore
@@ -100,8 +100,7 @@ def load_initial(wh: Warehouse, parsed: Mapping[str, DataFrame], entities: Seque
     for entity in entities:
         name = RAW_TABLES[entity]
         if not wh.has(name):
-            rows = initial_raw(entity, parsed[entity]).sortWithinPartitions("updated_at")
-            wh.store.append(name, rows, "initial", schemas.RAW_SCHEMAS[entity])
+            wh.store.append(name, initial_raw(entity, parsed[entity]), "initial", schemas.RAW_SCHEMAS[entity])
 
 
 def create_missing_raw_tables(wh: Warehouse, entities: Sequence[str] = config.ENTITIES) -> None:
@@ -124,8 +123,8 @@ def entity_by_suffix(file_col: str = "file") -> Column:
 def stored_near(stored: DataFrame, batch: DataFrame, at: str = "updated_at") -> DataFrame:
     """The stored rows of the days that a batch touches.
 
-    Files are sorted by ``at``, so Parquet skips the pages of all other days. Neighbouring days make one
-    range; if a batch touches very many days, the narrowest gaps are read too.
+    Only those are shuffled for the comparison. The files of landed batches are sorted by ``at``, so Parquet
+    also skips their pages of other days. Neighbouring days make one range; if a batch touches very many days, the narrowest gaps are read too.
     """
     days = sorted(r[0] for r in batch.select(F.to_date(at).alias("day")).where("day IS NOT NULL").distinct().collect())
     starts = days[:1] + [b for a, b in sorted(
@@ -259,10 +258,10 @@ def rebuild_entity(wh: Warehouse, entity: str) -> DataFrame:
         missing = [d for d in DIMENSIONS if not wh.has(d)]
         if missing:
             raise MissingTableError(f"the trip fact needs the dimensions {missing}")
-        staged = wh.store.replace("staging_trips", staging.staging_trips(wh.table("raw_trips")))
+        staged = wh.store.replace("staging_trips", staging.staging_trips(together_by(wh.table("raw_trips"), "id")))
         dims = wh.tables(DIMENSIONS)
         return wh.store.replace(
-            "fact_trips", core.fact_trips(staged, dims["dim_users"], dims["dim_drivers"], dims["dim_cars"])
+            "fact_trips", core.fact_trips(together_by(staged, "trip_id"), dims["dim_users"], dims["dim_drivers"], dims["dim_cars"])
         )
     raise ValueError(f"unknown entity {entity!r}")
 
