@@ -223,7 +223,7 @@ def with_price_eur(df: DataFrame, rates: Mapping[str, str] | DataFrame = config.
     )
 
 
-def with_driver_car(df: DataFrame, dim_drivers: DataFrame, dim_cars: DataFrame, at: str = "start_at_local") -> DataFrame:
+def with_driver_car(df: DataFrame, dim_drivers: DataFrame, dim_cars: DataFrame, at: str | Column = "start_at_local") -> DataFrame:
     """Driver state and car type from the versions valid at ``at`` (the local start by default,
     compared as is with the UTC validity intervals)."""
     step = point_in_time_join(df, dim_drivers, "driver_id", "driver_id", at, {"state": "driver_state"})
@@ -292,17 +292,27 @@ def fact_trips_restated(
 
     That time identifies an event together with its trip; local times may repeat when clocks go back.
     """
-    lookup_at = "start_at_local"
+    lookup_at = local_time("start_at", settings.time_zones)
     if settings.forward_validity:
-        lookup_at = "start_at"
+        lookup_at = F.col("start_at")
         dim_users, dim_drivers, dim_cars = (
             forward_intervals(dim, key) for dim, key in ((dim_users, "user_id"), (dim_drivers, "driver_id"), (dim_cars, "car_id")))
-    step = with_trip_durations(staged)
+    closed = F.col("reason").isNotNull()
+    # Only what the fact keeps goes through the lookups.
+    step = with_trip_durations(staged).select(
+        *(c for c in staged.columns if c != "stops"),
+        _stop_coordinate(0, 0).alias("start_lat"),
+        _stop_coordinate(0, 1).alias("start_lon"),
+        _stop_coordinate(1, 0).alias("end_lat"),
+        _stop_coordinate(1, 1).alias("end_lon"),
+        F.when(closed, F.col("_total_min")).alias("trip_duration_minutes"),
+        F.when(closed, F.col("_eff_min")).alias("effective_trip_duration_minutes"),
+        F.when(closed, F.col("_wait_min")).alias("waiting_time_minutes"),
+    )
     step = with_user_country(step, dim_users)
+    step = with_driver_car(step, dim_drivers, dim_cars, lookup_at)
     step = with_local_calendar(step, settings.time_zones)
     step = with_price_eur(step, settings.rates)
-    step = with_driver_car(step, dim_drivers, dim_cars, lookup_at)
-    closed_raw = F.col("reason").isNotNull()
     return step.select(
         "trip_id",
         F.col("created_at_local").alias("created_at"),
@@ -318,13 +328,13 @@ def fact_trips_restated(
         "car_id",
         "user_id",
         F.col("reason_clean").alias("reason"),
-        _stop_coordinate(0, 0).alias("start_lat"),
-        _stop_coordinate(0, 1).alias("start_lon"),
-        _stop_coordinate(1, 0).alias("end_lat"),
-        _stop_coordinate(1, 1).alias("end_lon"),
-        F.when(closed_raw, F.col("_total_min")).alias("trip_duration_minutes"),
-        F.when(closed_raw, F.col("_eff_min")).alias("effective_trip_duration_minutes"),
-        F.when(closed_raw, F.col("_wait_min")).alias("waiting_time_minutes"),
+        "start_lat",
+        "start_lon",
+        "end_lat",
+        "end_lon",
+        "trip_duration_minutes",
+        "effective_trip_duration_minutes",
+        "waiting_time_minutes",
         F.col("price_kept").alias("price"),
         "exchange_rate",
         "price_eur",
