@@ -295,8 +295,9 @@ def fact_trips_restated(
     lookup_at = local_time("start_at", settings.time_zones)
     if settings.forward_validity:
         lookup_at = F.col("start_at")
+        # Stored first: Spark splits a driver with very many trips only if no window stands between shuffle and join.
         dim_users, dim_drivers, dim_cars = (
-            forward_intervals(dim, key) for dim, key in ((dim_users, "user_id"), (dim_drivers, "driver_id"), (dim_cars, "car_id")))
+            forward_intervals(dim, key).checkpoint() for dim, key in ((dim_users, "user_id"), (dim_drivers, "driver_id"), (dim_cars, "car_id")))
     closed = F.col("reason").isNotNull()
     # Only what the fact keeps goes through the lookups.
     step = with_trip_durations(staged).select(

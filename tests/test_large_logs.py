@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridestack.plans import raw
+from ridestack.plans import core, raw
 from tests.builders import TRIP_LOG
 
 START = dt.datetime(2021, 9, 1)
@@ -28,3 +29,18 @@ def test_loading_sorts_once_after_the_shuffle(trip_log):
     loaded = raw.initial_raw("trips", trip_log)
     assert "SortAggregate" not in _plan(loaded) and _plan(loaded).count("Exchange") == 1
     assert {(r["reason"], r["count"]) for r in loaded.groupBy("reason").count().collect()} == {("first", 1000)}
+
+
+def test_versions_valid_onward_leave_the_busiest_driver_divisible(spark):
+    # Spark splits a large partition only if nothing but a sort stands between the shuffle and the join.
+    staged = spark.range(2000).select(
+        F.col("id").cast("string").alias("trip_id"), F.lit("u").alias("user_id"), F.lit("d").alias("driver_id"), F.lit("c").alias("car_id"),
+        F.lit("x").alias("reason"), F.expr("array(named_struct('loc', array(1D, 2D)), named_struct('loc', array(1D, 2D)))").alias("stops"),
+        F.lit(1).cast("decimal(18,4)").alias("price"), *(F.lit(START).cast("timestamp_ntz").alias(c) for c in ("created_at", "updated_at", "start_at")))
+    version = spark.range(1).select(
+        *(F.lit(k[0]).alias(k) for k in ("user_id", "driver_id", "car_id")), F.lit("ES").alias("locale_country"), F.lit("on").alias("state"),
+        F.lit("van").alias("icon"), *(F.lit(START).cast("timestamp_ntz").alias(c) for c in ("created_at", "updated_at", "valid_from", "valid_to")))
+    fact = core.fact_trips_restated(staged, version, version, version, core.FactSettings(forward_validity=True))
+    joined = _plan(fact)
+    assert joined.count("Window") - joined.count("WindowGroup") <= 2  # the windows over trips only
+    assert fact.where("user_country = 'ES' AND driver_state = 'on' AND car_type = 'van'").count() == 2000
