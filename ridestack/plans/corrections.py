@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack import config, schemas
+from ridestack.operators.history import together_by
 from ridestack.plans.raw import CONFORM_PARSED, RAW_KEYS
 from ridestack.sources.ndjson import conform_lines
 
@@ -32,11 +33,10 @@ def _of_entity(entity: str, parsed: DataFrame, name: str, lines: DataFrame) -> D
 
     everything = records(CONFORM_PARSED[entity](parsed), False, F.lit(name), "line_no").union(
         records(conform_lines(lines, entity), True, F.col("file"), "line_number")).where("id IS NOT NULL AND updated_at IS NOT NULL")
-    # Only keys with several records are joined back, one row for each.
-    repeated = everything.groupBy("id", "updated_at").agg(
-        F.min_by("now", "place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    earlier = Window.partitionBy("id", "updated_at").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    compared = together_by(everything, "id", rows=parsed.count()).withColumn("kept", F.first("now").over(earlier))
     changed = F.array_compact(F.array(*(
         F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"kept.{c}")), F.lit(c)) for c in sorted(values))))
-    return everything.join(repeated, ["id", "updated_at"]).select(
+    return compared.select(
         F.lit(entity).alias("entity"), "place.source", "place.line_number", "id", "updated_at", changed.alias("changed_columns"),
     ).where(F.size("changed_columns") > 0)

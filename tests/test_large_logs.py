@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridestack.plans import core, raw
+from ridestack.plans import core, corrections, raw
+from ridestack.schemas import LANDING_LINES
+from ridestack.sources.tables import PARSED_TABLES
 from tests.builders import TRIP_LOG
 
 START = dt.datetime(2021, 9, 1)
@@ -31,6 +33,12 @@ def test_loading_sorts_once_after_the_shuffle(trip_log):
     assert {(r["reason"], r["count"]) for r in loaded.groupBy("reason").count().collect()} == {("first", 1000)}
 
 
+def test_corrections_are_found_without_a_join(spark, trip_log):
+    found = corrections._of_entity("trips", trip_log, PARSED_TABLES["trips"], spark.createDataFrame([], LANDING_LINES))
+    assert "Join" not in _plan(found)
+    assert {tuple(r["changed_columns"]) for r in found.collect()} == {("reason",)} and found.count() == 1000
+
+
 def test_versions_valid_onward_leave_the_busiest_driver_divisible(spark):
     # Spark splits a large partition only if nothing but a sort stands between the shuffle and the join.
     staged = spark.range(2000).select(
