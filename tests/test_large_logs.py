@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridestack.plans import core, corrections, raw
+from ridestack.operators import history
+from ridestack.plans import core, corrections, profiling, raw
 from ridestack.schemas import LANDING_LINES
 from ridestack.sources.tables import PARSED_TABLES
 from tests.builders import TRIP_LOG
@@ -33,6 +34,18 @@ def test_loading_sorts_once_after_the_shuffle(trip_log):
     assert {(r["reason"], r["count"]) for r in loaded.groupBy("reason").count().collect()} == {("first", 1000)}
 
 
+def test_newest_events_are_sorted_after_the_shuffle(trip_log):
+    newest = profiling.latest_trip_event(trip_log)
+    assert "SortAggregate" not in _plan(newest)
+    assert {(r["reason"], r["updated_at"].minute) for r in newest.collect()} == {("second", 9)} and newest.count() == 100
+
+
+def test_longer_logs_get_more_partitions(trip_log, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_TOGETHER", 100)
+    for rows in (raw.initial_raw("trips", trip_log), profiling.latest_trip_event(trip_log)):
+        assert rows.rdd.getNumPartitions() == 20
+
+
 def test_corrections_are_found_without_a_join(spark, trip_log):
     found = corrections._of_entity("trips", trip_log, PARSED_TABLES["trips"], spark.createDataFrame([], LANDING_LINES))
     assert "Join" not in _plan(found)
