@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ridestack import config, schemas
 from ridestack.operators import stats
-from ridestack.operators.history import together_by
 from ridestack.plans import (
     changes,
     checks,
@@ -93,11 +92,6 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return built_warehouse(spark, folder).table(name)
 
 
-def _trip_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw trip events, those of a trip together."""
-    return together_by(_table(spark, folder, "raw_trips"), "id")
-
-
 def _landing_batch_id(spark: SparkSession, folder: str, name: str) -> str:
     return batch_id_for(input_signature(spark, [parquet_path(folder, name)]))
 
@@ -134,15 +128,15 @@ def scd2_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_event_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.trip_event_flags(_trip_events(spark, folder))
+    return staging.trip_event_flags(_table(spark, folder, "raw_trips"))
 
 
 def trip_closing_event(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.trip_closing_event(_trip_events(spark, folder))
+    return staging.trip_closing_event(_table(spark, folder, "raw_trips"))
 
 
 def compact_trip_events(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.compact_trip_events(_trip_events(spark, folder))
+    return staging.compact_trip_events(_table(spark, folder, "raw_trips"))
 
 
 def staging_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,7 +562,7 @@ def exact_box_stats_skewed(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of the time between a trip's events per rider country; the outlier events are
     written to the table ``event_gap_outliers``."""
     wh = built_warehouse(spark, folder)
-    gaps = core.with_user_country(staging.event_gaps(_trip_events(spark, folder)), wh.table("dim_users")).where("user_country IS NOT NULL")
+    gaps = core.with_user_country(staging.event_gaps(_table(spark, folder, "raw_trips")), wh.table("dim_users")).where("user_country IS NOT NULL")
     gaps = gaps.select("user_country", "id", "updated_at", "v")
     found = wh.store.replace("event_gap_stats", stats.box_stats(gaps, ["user_country"], "v", follow_values=True))
     wh.store.replace("event_gap_outliers", stats.outliers(gaps, found, "user_country", "v"))

@@ -19,26 +19,24 @@ from pyspark.sql import types as T
 ROWS_TOGETHER = 500_000
 
 
-def together_by(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """Bring all rows of a key into one partition, for windows over it.
+def partitions_for(df: DataFrame) -> int:
+    """Partitions in which the rows sorted by one task don't grow with the table and needn't be spilled."""
+    return max(-(-df.count() // ROWS_TOGETHER), df.sparkSession.sparkContext.defaultParallelism)
 
-    Large tables get more partitions than the session's default, so that the rows sorted by one task
-    don't grow with the table and needn't be spilled. ``rows`` saves counting a table that isn't stored.
-    """
-    partitions = -(-(df.count() if rows is None else rows) // ROWS_TOGETHER)
-    if partitions <= df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(key)
-    return df.repartition(partitions, key)
+
+def together_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Bring all rows of a key into one partition, for windows over it."""
+    return df.repartition(partitions or partitions_for(df), key)
 
 
-def first_together(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+def first_together(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Keep the row of each key that sorts first, for logs in which few keys repeat.
 
     Unlike :func:`first_per_key`, it sorts the rows once, after the shuffle. The rows come together by
     ``keys[0]``, so those of one entity stay neighbours.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return together_by(df, keys[0]).withColumn("_place", place).where("_place = 1").drop("_place")
+    return together_by(df, keys[0], partitions).withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def _ordering_struct(order_by: Sequence[str | Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack import config, schemas
-from ridestack.operators.history import together_by
+from ridestack.operators.history import partitions_for, together_by
 from ridestack.plans.raw import CONFORM_PARSED, RAW_KEYS
 from ridestack.sources.ndjson import conform_lines
 
@@ -34,7 +34,7 @@ def _of_entity(entity: str, parsed: DataFrame, name: str, lines: DataFrame) -> D
     everything = records(CONFORM_PARSED[entity](parsed), False, F.lit(name), "line_no").union(
         records(conform_lines(lines, entity), True, F.col("file"), "line_number")).where("id IS NOT NULL AND updated_at IS NOT NULL")
     earlier = Window.partitionBy("id", "updated_at").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    compared = together_by(everything, "id", rows=parsed.count()).withColumn("kept", F.first("now").over(earlier))
+    compared = together_by(everything, "id", partitions_for(parsed)).withColumn("kept", F.first("now").over(earlier))
     changed = F.array_compact(F.array(*(
         F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"kept.{c}")), F.lit(c)) for c in sorted(values))))
     return compared.select(

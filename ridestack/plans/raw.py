@@ -64,11 +64,11 @@ CONFORM_PARSED = {
 }
 
 
-def initial_raw(entity: str, parsed: DataFrame) -> DataFrame:
+def initial_raw(entity: str, parsed: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (id, updated_at) of a parsed change log; the smallest line_no wins."""
     conformed = CONFORM_PARSED[entity](parsed)
     keys = RAW_KEYS[entity]
-    loaded = first_together(conformed.dropna(subset=list(keys)), keys, [F.col("line_no").asc_nulls_last()])
+    loaded = first_together(conformed.dropna(subset=list(keys)), keys, [F.col("line_no").asc_nulls_last()], partitions)
     return loaded.select(*schemas.RAW_SCHEMAS[entity].fieldNames())
 
 

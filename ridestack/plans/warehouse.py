@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestack import config, schemas
-from ridestack.operators.history import together_by, unseen_versions
+from ridestack.operators.history import partitions_for, together_by, unseen_versions
 from ridestack.plans import checks, core, reports, staging
 from ridestack.plans.raw import RAW_KEYS, initial_raw
-from ridestack.plans.store import TableStore
+from ridestack.plans.store import Buckets, TableStore
 from ridestack.sources.ndjson import conform_records, parse_lines, quarantine_rejects, status_counts
 
 RAW_TABLES = {"trips": "raw_trips", "users": "raw_users", "drivers": "raw_drivers", "cars": "raw_cars"}
@@ -100,14 +100,17 @@ def load_initial(wh: Warehouse, parsed: Mapping[str, DataFrame], entities: Seque
     for entity in entities:
         name = RAW_TABLES[entity]
         if not wh.has(name):
-            wh.store.append(name, initial_raw(entity, parsed[entity]), "initial", schemas.RAW_SCHEMAS[entity])
+            keys, buckets = RAW_KEYS[entity], partitions_for(parsed[entity])
+            wh.store.create(name, schemas.RAW_SCHEMAS[entity], buckets=Buckets(buckets, keys[0]))
+            wh.store.append(name, initial_raw(entity, parsed[entity], buckets), "initial", schemas.RAW_SCHEMAS[entity], order=keys)
 
 
 def create_missing_raw_tables(wh: Warehouse, entities: Sequence[str] = config.ENTITIES) -> None:
     """Create an empty raw table for each entity that has none, so that a warehouse can be
     started from landed files alone."""
+    buckets = wh.spark.sparkContext.defaultParallelism
     for entity in entities:
-        wh.store.create(RAW_TABLES[entity], schemas.RAW_SCHEMAS[entity])
+        wh.store.create(RAW_TABLES[entity], schemas.RAW_SCHEMAS[entity], buckets=Buckets(buckets, RAW_KEYS[entity][0]))
 
 
 def entity_by_suffix(file_col: str = "file") -> Column:
@@ -161,7 +164,7 @@ def append_versions(
     fresh = unseen_versions(records, stored_near(wh.table(raw_name).select(*keys), records), keys, order)
     raw_schema = schemas.RAW_SCHEMAS[entity]
     folder = wh.store.append(
-        raw_name, fresh.select(*raw_schema.fieldNames(), *order).sortWithinPartitions("updated_at"), batch_id, raw_schema
+        raw_name, fresh.select(*raw_schema.fieldNames(), *order), batch_id, raw_schema, order=["updated_at"]
     )
     full = T.StructType(
         raw_schema.fields + [T.StructField(c, records.schema[c].dataType) for c in order]
@@ -258,11 +261,13 @@ def rebuild_entity(wh: Warehouse, entity: str) -> DataFrame:
         missing = [d for d in DIMENSIONS if not wh.has(d)]
         if missing:
             raise MissingTableError(f"the trip fact needs the dimensions {missing}")
-        staged = wh.store.replace("staging_trips", staging.staging_trips(together_by(wh.table("raw_trips"), "id")))
+        raw, buckets = wh.table("raw_trips"), wh.store.buckets("raw_trips")
+        needed = partitions_for(raw)
+        if buckets is None or 2 * buckets.number < needed:  # the log has outgrown its buckets
+            raw, buckets = together_by(raw, "id", needed), Buckets(needed, "id")
+        staged = wh.store.replace("staging_trips", staging.staging_trips(raw), buckets._replace(key="trip_id"))
         dims = wh.tables(DIMENSIONS)
-        return wh.store.replace(
-            "fact_trips", core.fact_trips(together_by(staged, "trip_id"), dims["dim_users"], dims["dim_drivers"], dims["dim_cars"])
-        )
+        return wh.store.replace("fact_trips", core.fact_trips(staged, dims["dim_users"], dims["dim_drivers"], dims["dim_cars"]))
     raise ValueError(f"unknown entity {entity!r}")
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestack.operators import history
-from ridestack.plans import core, corrections, profiling, raw
+from ridestack.plans import core, corrections, profiling, raw, staging
+from ridestack.plans.warehouse import Warehouse, append_versions, load_initial
 from ridestack.schemas import LANDING_LINES
 from ridestack.sources.tables import PARSED_TABLES
 from tests.builders import TRIP_LOG
@@ -65,3 +66,19 @@ def test_versions_valid_onward_leave_the_busiest_driver_divisible(spark):
     joined = _plan(fact)
     assert joined.count("Window") - joined.count("WindowGroup") <= 2  # the windows over trips only
     assert fact.where("user_country = 'ES' AND driver_state = 'on' AND car_type = 'van'").count() == 2000
+
+
+def test_stored_trips_are_read_without_a_shuffle(spark, trip_log, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    load_initial(wh, {"trips": trip_log}, ("trips",))
+    later = wh.table("raw_trips").where("id = 'trip7'").select(
+        "*", F.lit("f").alias("file"), F.lit(1).alias("line_number")).withColumn("updated_at", F.expr("updated_at + INTERVAL 1 DAY"))
+    append_versions(wh, "trips", later, "second")
+    with wh.store.together():
+        staged = wh.store.replace("staging_trips", staging.compact_trip_events(wh.table("raw_trips")), wh.store.buckets("raw_trips")._replace(key="trip_id"))
+        for rows in (staging.flag_trip_events(wh.table("raw_trips")), core.with_trip_durations(staged), core.trip_timeline(wh.table("staging_trips"))):
+            assert "Exchange" not in _plan(rows)
+    assert "Exchange" not in _plan(core.trip_timeline(wh.table("staging_trips")))
+    events = staging.trip_event_flags(wh.table("raw_trips"))
+    assert events.count() == 1010 and events.where("is_first_row").count() == 100
+    assert not [t.name for t in spark.catalog.listTables(wh.store.database) if t.name.startswith("draft_")]
