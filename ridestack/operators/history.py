@@ -168,6 +168,27 @@ def point_in_time_join(
     )
 
 
+def grouped_point_in_time_join(
+    left: DataFrame, dim: DataFrame, group: str, left_key: str, dim_key: str, at: str | Column, attributes: dict[str, str]
+) -> DataFrame:
+    """As :func:`point_in_time_join`, for rows that lie together by ``group``, such as the events of a trip.
+
+    The rows of a group mostly share their key and time. Only the distinct ones go to the dimension and back;
+    the rows themselves stay where they are. Rows without a group find nothing.
+    """
+    rows = left.withColumn("_at", F.col(at) if isinstance(at, str) else at)
+    asked = rows.select(group, left_key, "_at").dropna().distinct()
+    found = point_in_time_join(asked, dim, left_key, dim_key, "_at", attributes).select(
+        F.col(group).alias("_found_group"), F.col(left_key).alias("_found_key"), F.col("_at").alias("_found_at"), *attributes.values())
+    # Equality of key and time is put as a range: with it as such, Spark would shuffle the rows by all three.
+    same = (
+        (F.col(group) == F.col("_found_group"))
+        & F.col(left_key).between(F.col("_found_key"), F.col("_found_key"))
+        & F.col("_at").between(F.col("_found_at"), F.col("_found_at"))
+    )
+    return rows.join(found, same, "left").select(*left.columns, *attributes.values())
+
+
 # Sort ranks of the rows sharing a (key, day) group in the bucketed lookup: at the same time, the
 # version carried in from an earlier day comes first, then a version starting then, then events.
 _CARRIED, _VERSION, _EVENT = 0, 1, 2

@@ -24,7 +24,7 @@ from ridestack.functions import (
     minutes_from_micros,
     shift_hours,
 )
-from ridestack.operators.history import forward_intervals, point_in_time_join
+from ridestack.operators.history import forward_intervals, grouped_point_in_time_join, point_in_time_join
 
 
 @dataclass(frozen=True)
@@ -310,8 +310,9 @@ def fact_trips_restated(
         F.when(closed, F.col("_eff_min")).alias("effective_trip_duration_minutes"),
         F.when(closed, F.col("_wait_min")).alias("waiting_time_minutes"),
     )
-    step = with_user_country(step, dim_users)
-    step = with_driver_car(step, dim_drivers, dim_cars, lookup_at)
+    step = grouped_point_in_time_join(step, dim_users, "trip_id", "user_id", "user_id", "start_at", {"locale_country": "user_country"})
+    step = grouped_point_in_time_join(step, dim_drivers, "trip_id", "driver_id", "driver_id", lookup_at, {"state": "driver_state"})
+    step = grouped_point_in_time_join(step, dim_cars, "trip_id", "car_id", "car_id", lookup_at, {"icon": "car_type"})
     step = with_local_calendar(step, settings.time_zones)
     step = with_price_eur(step, settings.rates)
     return step.select(

@@ -265,9 +265,10 @@ def rebuild_entity(wh: Warehouse, entity: str) -> DataFrame:
         needed = partitions_for(raw)
         if buckets is None or 2 * buckets.number < needed:  # the log has outgrown its buckets
             raw, buckets = together_by(raw, "id", needed), Buckets(needed, "id")
-        staged = wh.store.replace("staging_trips", staging.staging_trips(raw), buckets._replace(key="trip_id"))
+        by_trip = buckets._replace(key="trip_id")
+        staged = wh.store.replace("staging_trips", staging.staging_trips(raw), by_trip)
         dims = wh.tables(DIMENSIONS)
-        return wh.store.replace("fact_trips", core.fact_trips(staged, dims["dim_users"], dims["dim_drivers"], dims["dim_cars"]))
+        return wh.store.replace("fact_trips", core.fact_trips(staged, *dims.values()), by_trip)
     raise ValueError(f"unknown entity {entity!r}")
 
 

@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestack import catalog
-from ridestack.operators.history import bucketed_as_of_join, point_in_time_join
+from ridestack.operators.history import bucketed_as_of_join, grouped_point_in_time_join, point_in_time_join
 from tests.oracle import normalize
 
 DIM = T.StructType(
@@ -69,6 +70,16 @@ def test_busy_key_matches_the_residual_join(spark):
     assert sum(1 for r in want if r[3] is not None) > 1000
 
 
+def test_rows_of_a_group_ask_once_and_stay(spark):
+    base = dt.datetime(2021, 9, 1)
+    dim = spark.createDataFrame(_history("a", base, [dt.timedelta(hours=1)] * 50) + _history("b", base, [dt.timedelta(hours=7)] * 5), DIM)
+    rows = [(n // 6, "ab"[n % 6 // 4], base + dt.timedelta(minutes=20 * (n // 3))) for n in range(900)] + [(1, None, base), (2, "a", None), (3, "gone", base)]
+    left = spark.createDataFrame(rows, LEFT).repartition(5, "id")
+    found = grouped_point_in_time_join(left, dim, "id", "k", "k", "at", {"state": "state_at"})
+    assert found.columns == ["id", "k", "at", "state_at"]
+    assert _rows(found) == _rows(point_in_time_join(left, dim, "k", "k", "at", {"state": "state_at"}))
+
+
 def test_planning_a_lookup_starts_no_job(spark):
     base = dt.datetime(2021, 9, 1)
     dim = spark.createDataFrame(_history("a", base, [dt.timedelta(hours=1)] * 100), DIM)
