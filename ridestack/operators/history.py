@@ -80,11 +80,19 @@ def unseen_versions(
     """Rows of ``batch`` whose key is not stored yet, the earliest batch row per key winning.
 
     Stored rows are never updated: a batch row under a stored key is ignored whatever its
-    values. The anti join shuffles both sides on the key; only the key columns of the stored
-    table are read.
+    values. Only the key columns of the stored table are read, and only those of the batch's
+    entities are shuffled.
     """
     fresh = load_first_wins(batch, keys, order_by)
-    return fresh.join(stored.select(*keys), on=list(keys), how="left_anti")
+    return fresh.join(of_same_entities(stored.select(*keys), batch, keys[0]), on=list(keys), how="left_anti")
+
+
+def of_same_entities(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``batch``.
+
+    Only the batch's keys go to the stored rows, if those lie in buckets by ``key``.
+    """
+    return stored.join(batch.select(key), key, "left_semi")
 
 
 def scd2_intervals(

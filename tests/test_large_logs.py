@@ -82,3 +82,23 @@ def test_stored_trips_are_read_without_a_shuffle(spark, trip_log, tmp_path):
     events = staging.trip_event_flags(wh.table("raw_trips"))
     assert events.count() == 1010 and events.where("is_first_row").count() == 100
     assert not [t.name for t in spark.catalog.listTables(wh.store.database) if t.name.startswith("draft_")]
+
+
+@pytest.mark.parametrize("partitions", [2, 4, 9])
+def test_landing_shuffles_only_stored_versions_of_the_same_trips(spark, trip_log, tmp_path, partitions):
+    wh = Warehouse(spark, str(tmp_path))
+    load_initial(wh, {"trips": trip_log}, ("trips",))
+    stored = wh.table("raw_trips").select("id", "updated_at")
+    known = stored.where("id = 'trip7'")
+    batch = known.union(known.selectExpr("id", "updated_at + INTERVAL 1 DAY")).withColumn("line_number", F.lit(1)).localCheckpoint()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        for key, value in zip(before, ("-1", str(partitions)), strict=True):
+            spark.conf.set(key, value)
+        same = history.of_same_entities(stored, batch, "id")
+        assert _plan(same).count("Exchange") == 1  # the batch's ids
+        assert same.count() == 10
+        assert history.unseen_versions(batch, stored, ["id", "updated_at"], ["line_number"]).count() == 10
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
