@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestack import config, schemas
 from ridestack.functions import utc_text_to_timestamp
+from ridestack.operators.history import of_same_entities
 from ridestack.plans import staging
 from ridestack.plans.raw import RAW_KEYS
 from ridestack.plans.warehouse import entity_by_suffix
@@ -28,7 +29,7 @@ def trip_fates(new: DataFrame, raw_trips: DataFrame) -> DataFrame:
 
     Events are compacted within their trip, so only the stored events of the same trips are read.
     """
-    same = raw_trips.join(new.select("id").distinct(), "id", "left_semi").select(*raw_trips.columns)
+    same = of_same_entities(raw_trips, new, "id").select(*raw_trips.columns)
     compact = staging.compact_trip_events(same.unionByName(new))
     two_stops = F.coalesce(F.array_size("stops") == 2, F.lit(False))
     kept = compact.select(F.col("trip_id").alias("id"), "updated_at", F.when(two_stops, "fact").otherwise("stops").alias("kept"))
@@ -55,7 +56,7 @@ def line_fates(lines: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
         # Copies of a key are reduced to their first line before anything is joined.
         firsts = keyed.where(known).groupBy("id", "updated_at").agg(F.min(place).alias("first_place"))
         before = stored[entity].select(*(F.col(c).alias(n) for c, n in zip(RAW_KEYS[entity], ("id", "updated_at"), strict=True)))
-        fresh = firsts.join(before, ["id", "updated_at"], "left_anti")
+        fresh = firsts.join(of_same_entities(before, firsts, "id"), ["id", "updated_at"], "left_anti")
         if entity == "trips":
             records = conform_records(parse_lines(own, schemas.LINE_SCHEMAS[entity]), entity).select(place.alias("place"), "*")
             new = records.join(fresh, ["id", "updated_at"]).where("place = first_place").select(*schemas.RAW_TRIPS.fieldNames())
