@@ -562,8 +562,7 @@ def exact_box_stats_skewed(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of the time between a trip's events per rider country; the outlier events are
     written to the table ``event_gap_outliers``."""
     wh = built_warehouse(spark, folder)
-    gaps = core.with_user_country(staging.event_gaps(_table(spark, folder, "raw_trips")), wh.table("dim_users")).where("user_country IS NOT NULL")
-    gaps = gaps.select("user_country", "id", "updated_at", "v")
+    gaps = core.event_gaps_by_country(_table(spark, folder, "raw_trips"), wh.table("dim_users"))
     found = wh.store.replace("event_gap_stats", stats.box_stats(gaps, ["user_country"], "v", follow_values=True))
     wh.store.replace("event_gap_outliers", stats.outliers(gaps, found, "user_country", "v"))
     return found

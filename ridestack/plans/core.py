@@ -25,6 +25,7 @@ from ridestack.functions import (
     shift_hours,
 )
 from ridestack.operators.history import forward_intervals, grouped_point_in_time_join, point_in_time_join
+from ridestack.plans import staging
 
 
 @dataclass(frozen=True)
@@ -172,6 +173,13 @@ def with_user_country(staged: DataFrame, dim_users: DataFrame) -> DataFrame:
     )
 
 
+def event_gaps_by_country(raw_trips: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """(user_country, id, updated_at, v): seconds between a trip's events, where the rider's country is known."""
+    gaps = grouped_point_in_time_join(
+        staging.event_gaps(raw_trips), dim_users, "id", "user_id", "user_id", "start_at", {"locale_country": "user_country"})
+    return gaps.where("user_country IS NOT NULL").select("user_country", "id", "updated_at", "v")
+
+
 def utc_offset_hours(country) -> F.Column:
     return lookup(country, config.COUNTRY_UTC_OFFSET_HOURS, config.DEFAULT_UTC_OFFSET_HOURS, T.IntegerType())
 

@@ -102,3 +102,12 @@ def test_landing_shuffles_only_stored_versions_of_the_same_trips(spark, trip_log
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_riders_are_looked_up_once_per_trip_for_event_gaps(spark, trip_log):
+    version = spark.range(1).select(
+        F.lit("u").alias("user_id"), F.lit("ES").alias("locale_country"),
+        *(F.lit(at).cast("timestamp_ntz").alias(c) for c, at in (("valid_from", START), ("valid_to", None))))
+    gaps = core.event_gaps_by_country(raw.initial_raw("trips", trip_log), version)
+    assert "keys=[id" in _plan(gaps)  # the riders meet the distinct trips
+    assert {tuple(r) for r in gaps.groupBy("user_country", "v").count().collect()} == {("ES", 60.0, 900)}
