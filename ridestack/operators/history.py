@@ -9,6 +9,7 @@ reduced inside each input partition before anything is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def first_together(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return together_by(df, keys[0], partitions).withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def same_key(pairs: Sequence[tuple[str, str]]) -> Column:
+    """Join condition: the columns of every pair are equal, for rows that lie together by the first pair.
+
+    The later equalities are put as ranges: with them as such, Spark would shuffle the rows by all columns.
+    """
+    (a, b), *others = pairs
+    return reduce(lambda found, pair: found & F.col(pair[0]).between(F.col(pair[1]), F.col(pair[1])), others, F.col(a) == F.col(b))
+
+
 def _ordering_struct(order_by: Sequence[str | Column]) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     # Rows whose ordering value is NULL rank after every non-NULL value.
@@ -72,19 +82,17 @@ def load_first_wins(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 
 def unseen_versions(
-    batch: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet, the earliest batch row per key winning.
 
     Stored rows are never updated: a batch row under a stored key is ignored whatever its
-    values. Only the key columns of the stored table are read, and only those of the batch's
-    entities are shuffled.
+    values. Only the key columns of the stored table are read. If that has ``partitions`` buckets by
+    ``keys[0]``, the batch goes there in one shuffle, and the stored rows stay where they are.
     """
-    fresh = load_first_wins(batch, keys, order_by)
-    return fresh.join(of_same_entities(stored.select(*keys), batch, keys[0]), on=list(keys), how="left_anti")
+    first = first_together(batch.dropna(subset=list(keys)), keys, [F.col(c).asc_nulls_last() for c in order_by], partitions)
+    seen = stored.select(*(F.col(k).alias(f"_seen_{k}") for k in keys))
+    return first.join(seen, same_key([(k, f"_seen_{k}") for k in keys]), "left_anti")
 
 
 def of_same_entities(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -188,12 +196,7 @@ def grouped_point_in_time_join(
     asked = rows.select(group, left_key, "_at").dropna().distinct()
     found = point_in_time_join(asked, dim, left_key, dim_key, "_at", attributes).select(
         F.col(group).alias("_found_group"), F.col(left_key).alias("_found_key"), F.col("_at").alias("_found_at"), *attributes.values())
-    # Equality of key and time is put as a range: with it as such, Spark would shuffle the rows by all three.
-    same = (
-        (F.col(group) == F.col("_found_group"))
-        & F.col(left_key).between(F.col("_found_key"), F.col("_found_key"))
-        & F.col("_at").between(F.col("_found_at"), F.col("_found_at"))
-    )
+    same = same_key([(group, "_found_group"), (left_key, "_found_key"), ("_at", "_found_at")])
     return rows.join(found, same, "left").select(*left.columns, *attributes.values())
 
 

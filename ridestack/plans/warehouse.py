@@ -161,7 +161,9 @@ def append_versions(
     keys = RAW_KEYS[entity]
     if wh.store.has_batch(raw_name, batch_id):
         return None
-    fresh = unseen_versions(records, stored_near(wh.table(raw_name).select(*keys), records), keys, order)
+    buckets = wh.store.buckets(raw_name)
+    stored = stored_near(wh.table(raw_name).select(*keys), records)
+    fresh = unseen_versions(records, stored, keys, order, buckets.number if buckets else None)
     raw_schema = schemas.RAW_SCHEMAS[entity]
     folder = wh.store.append(
         raw_name, fresh.select(*raw_schema.fieldNames(), *order), batch_id, raw_schema, order=["updated_at"]

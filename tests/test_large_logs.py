@@ -111,3 +111,23 @@ def test_riders_are_looked_up_once_per_trip_for_event_gaps(spark, trip_log):
     gaps = core.event_gaps_by_country(raw.initial_raw("trips", trip_log), version)
     assert "keys=[id" in _plan(gaps)  # the riders meet the distinct trips
     assert {tuple(r) for r in gaps.groupBy("user_country", "v").count().collect()} == {("ES", 60.0, 900)}
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_a_landed_batch_goes_to_the_stored_trips_in_one_shuffle(spark, trip_log, tmp_path, no_broadcast):
+    wh = Warehouse(spark, str(tmp_path))
+    load_initial(wh, {"trips": trip_log}, ("trips",))
+    stored = wh.table("raw_trips").select("id", "updated_at")
+    later = stored.where("id = 'trip7'").selectExpr("id", "updated_at + INTERVAL 5 MINUTES AS updated_at")
+    batch = later.withColumn("line_number", F.lit(1)).union(later.withColumn("line_number", F.lit(2))).localCheckpoint()
+    fresh = history.unseen_versions(batch, stored, ["id", "updated_at"], ["line_number"], wh.store.buckets("raw_trips").number)
+    assert _plan(fresh).count("Exchange") == 1
+    assert sorted((r["updated_at"].minute, r["line_number"]) for r in fresh.collect()) == [(n, 1) for n in range(10, 15)]
