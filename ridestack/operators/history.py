@@ -189,12 +189,14 @@ def grouped_point_in_time_join(
 ) -> DataFrame:
     """As :func:`point_in_time_join`, for rows that lie together by ``group``, such as the events of a trip.
 
-    The rows of a group mostly share their key and time. Only the distinct ones go to the dimension and back;
-    the rows themselves stay where they are. Rows without a group find nothing.
+    The rows of a group mostly share their key and time. Only the distinct ones go to the dimension, and only
+    those that find a value come back; the rows themselves stay where they are. Rows without a group find nothing.
+    The versions of a key must not overlap in time.
     """
     rows = left.withColumn("_at", F.col(at) if isinstance(at, str) else at)
     asked = rows.select(group, left_key, "_at").dropna().distinct()
-    found = point_in_time_join(asked, dim, left_key, dim_key, "_at", attributes).select(
+    any_value = reduce(Column.__or__, (F.col(c).isNotNull() for c in attributes.values()))
+    found = point_in_time_join(asked, dim, left_key, dim_key, "_at", attributes).where(any_value).select(
         F.col(group).alias("_found_group"), F.col(left_key).alias("_found_key"), F.col("_at").alias("_found_at"), *attributes.values())
     same = same_key([(group, "_found_group"), (left_key, "_found_key"), ("_at", "_found_at")])
     return rows.join(found, same, "left").select(*left.columns, *attributes.values())

@@ -131,3 +131,12 @@ def test_a_landed_batch_goes_to_the_stored_trips_in_one_shuffle(spark, trip_log,
     fresh = history.unseen_versions(batch, stored, ["id", "updated_at"], ["line_number"], wh.store.buckets("raw_trips").number)
     assert _plan(fresh).count("Exchange") == 1
     assert sorted((r["updated_at"].minute, r["line_number"]) for r in fresh.collect()) == [(n, 1) for n in range(10, 15)]
+
+
+def test_only_known_values_come_back_from_a_lookup(spark, trip_log):
+    times = [F.lit(at).cast("timestamp_ntz").alias(c) for c, at in (("valid_from", START), ("valid_to", None))]
+    drivers = spark.createDataFrame([("d", None), ("e", "on")], "driver_id string, state string").select("*", *times)
+    trips = trip_log.select("id", "start_at", F.when(F.col("id") == "trip7", "e").otherwise("d").alias("driver"))
+    found = history.grouped_point_in_time_join(trips, drivers, "id", "driver", "driver_id", "start_at", {"state": "driver_state"})
+    assert "Inner" in _plan(found)
+    assert {tuple(r) for r in found.groupBy("driver_state").count().collect()} == {(None, 1980), ("on", 20)}
