@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestack import config
+from ridestack.operators.history import same_key
 from ridestack.plans import checks, core, staging
 from ridestack.plans.warehouse import (
     DIMENSIONS,
@@ -60,12 +61,12 @@ def compare(before: DataFrame, after: DataFrame, key: tuple[str, ...] = KEY) ->
     A deleted row has its earlier values, all others the later ones. NULL equals NULL.
     """
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.columns).alias(name))
+        return rows.select(*(F.col(c).alias(f"{name}_{c}") for c in key), F.struct(*rows.columns).alias(name))
 
     change = (
         F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(~F.col("old").eqNullSafe(F.col("new")), "update")
     )
-    both = packed(before, "old").join(packed(after, "new"), list(key), "full_outer")
+    both = packed(before, "old").join(packed(after, "new"), same_key([(f"old_{c}", f"new_{c}") for c in key]), "full_outer")
     return both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).where("change IS NOT NULL").select("row.*", "change")
 
 
@@ -84,17 +85,19 @@ def apply_batch(wh: Warehouse, lines: DataFrame, batch_id: str, as_of=None) -> D
             rebuild_entity(wh, entity)
         dims = wh.tables(DIMENSIONS)
         staged, fact = wh.table("staging_trips"), wh.table("fact_trips")
-        touched = touched_trips(staged, dict(zip(("users", "drivers", "cars"), dims.values(), strict=True)), added).checkpoint()
+        buckets = wh.store.buckets("fact_trips")  # all that follows lies together by trip, and so isn't shuffled again
+        touched = touched_trips(staged, dict(zip(("users", "drivers", "cars"), dims.values(), strict=True)), added)
+        touched = wh.store.set_aside("fact_changes", touched, buckets)
         raw = wh.table("raw_trips").join(touched.withColumnRenamed("trip_id", "id"), "id", "left_semi")
-        new_staged = staging.staging_trips(raw).checkpoint()
-        new_fact = core.fact_trips(new_staged, *dims.values()).checkpoint()
+        new_staged = wh.store.set_aside("staging_trips", staging.staging_trips(raw), buckets)
+        new_fact = wh.store.set_aside("fact_trips", core.fact_trips(new_staged, *dims.values()), buckets)
         core_tables = {n: wh.table(n) for e in ("users", "drivers", "cars") for n in ENTITY_TABLES[e]}
         checks.enforce({**core_tables, "staging_trips": new_staged, "fact_trips": new_fact})
         changes = wh.store.replace("fact_changes", compare(fact.join(touched, "trip_id", "left_semi"), new_fact))
         changed = not changes.isEmpty()
         if changed:
             for name, old, new in (("staging_trips", staged, new_staged), ("fact_trips", fact, new_fact)):
-                wh.store.replace(name, old.join(touched, "trip_id", "left_anti").select(*new.columns).union(new))
+                wh.store.replace(name, old.join(touched, "trip_id", "left_anti").select(*new.columns).union(new), buckets)
     if changed and wh.has("business_overview"):
         publish_reports(wh, as_of)
     return changes

@@ -148,6 +148,12 @@ class TableStore:
             self._held[name] = (path, df.schema, buckets)
         return self._read_content(path, df.schema, buckets)
 
+    def set_aside(self, name: str, df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Write ``df`` beside the table's files, without changing the table, and return it read back."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._write(df, path, buckets)
+        return self._read_content(path, df.schema, buckets)
+
     def has_batch(self, name: str, batch: str) -> bool:
         if not self.exists(name):
             return False

@@ -54,6 +54,13 @@ def test_stored_fact_and_feed_equal_a_full_rebuild(spark, data_root, updated):
     assert kinds["insert"] and kinds["update"] and again.isEmpty()
 
 
+def test_an_updated_fact_keeps_the_rows_of_a_trip_together(updated):
+    wh, *_ = updated
+    for name in ("staging_trips", "fact_trips"):
+        assert wh.store.buckets(name).key == "trip_id"
+        assert "Exchange" not in wh.table(name).groupBy("trip_id").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reports_are_found_by_name_in_a_new_session_and_follow_the_fact(updated):
     wh, *_ = updated
     session = jobs.open_session(wh)
