@@ -14,6 +14,7 @@ partial aggregates cross the network. Shared conventions:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def _trips() -> F.Column:
     return F.countDistinct("trip_id")
 
 
+def trips_where(rows: DataFrame, conditions: dict[str, F.Column], *group: str) -> DataFrame:
+    """Per group and condition, the number of trips with a row that meets it.
+
+    Counted trip by trip, so rows that lie together by trip stay where they are.
+    """
+    per_trip = rows.groupBy(*group, "trip_id").agg(*(F.bool_or(c).alias(name) for name, c in conditions.items()))
+    return per_trip.groupBy(*group).agg(*(F.count_if(F.col("trip_id").isNotNull() & F.col(name)).alias(name) for name in conditions))
+
+
 def _revenue_per_minute(price_eur: F.Column, minutes: F.Column) -> F.Column:
     return ratio_round2(F.sum(price_eur), F.sum(exact_decimal(minutes)))
 
@@ -53,16 +63,16 @@ def business_overview(fact: DataFrame) -> DataFrame:
     the number of countries. Money uses priced rows; minutes use every closed row."""
     priced = F.col("price").isNotNull()
     eur = F.when(priced, F.col("price_eur"))
-    return closed_rows(fact).agg(
-        _trips().alias("total_trips"),
-        F.countDistinct(F.when(priced, F.col("trip_id"))).alias("valid_trips"),
+    closed = closed_rows(fact)
+    trips = trips_where(closed, {"total_trips": F.lit(True), "valid_trips": priced})
+    return closed.agg(
         round2(F.sum(eur)).alias("total_revenue_eur"),
         avg_round2(eur).alias("avg_trip_price_eur"),
         avg_round2(_EFF).alias("avg_effective_trip_duration_min"),
         avg_round2(_WAIT).alias("avg_waiting_time_min"),
         _revenue_per_minute(eur, F.col(_EFF)).alias("revenue_per_minute_eur"),
         F.countDistinct("user_country").alias("num_countries"),
-    )
+    ).select(*(trips.select(c).scalar().alias(c) for c in trips.columns), "*")
 
 
 def revenue_by_country(fact: DataFrame) -> DataFrame:
@@ -92,8 +102,8 @@ def revenue_measures() -> list[F.Column]:
 def revenue_over_time(fact: DataFrame) -> DataFrame:
     """Priced trips and revenue per local day, month and year, with subtotals and a grand total.
 
-    The grand total is computed by a separate global aggregate, which always yields one row, so
-    an empty fact still reports a 'total' row with 0 trips.
+    Each level is a group of its own: a rollup would shuffle every row once per level. The grand total is a
+    global aggregate, which always yields one row, so an empty fact still reports a 'total' row with 0 trips.
     """
     priced = priced_rows(fact).select(
         F.trunc("start_day", "year").alias("trip_year"),
@@ -102,21 +112,13 @@ def revenue_over_time(fact: DataFrame) -> DataFrame:
         "trip_id",
         "price_eur",
     )
-    measures = revenue_measures()
-    levels = (
-        priced.rollup("trip_year", "trip_month", "trip_date")
-        .agg(*measures, F.grouping_id().alias("_gid"))
-        .filter(F.col("_gid") < 7)
-        .drop("_gid")
-    )
-    grand = priced.agg(*measures).select(
-        F.lit(None).cast(T.DateType()).alias("trip_year"),
-        F.lit(None).cast(T.DateType()).alias("trip_month"),
-        F.lit(None).cast(T.DateType()).alias("trip_date"),
-        "num_trips",
-        "total_revenue_eur",
-        "avg_trip_price_eur",
-    )
+    periods = ["trip_year", "trip_month", "trip_date"]
+    no_period = {c: F.lit(None).cast(T.DateType()) for c in periods}
+    levels = [
+        priced.groupBy(*periods[:n]).agg(*revenue_measures()).withColumns({c: no_period[c] for c in periods[n:]})
+        for n in range(len(periods) + 1)
+    ]
+    rows = reduce(DataFrame.unionByName, levels).select(*periods, "num_trips", "total_revenue_eur", "avg_trip_price_eur")
     level = (
         F.when(F.col("trip_date").isNotNull(), F.lit("daily"))
         .when(F.col("trip_month").isNotNull(), F.lit("monthly"))
@@ -124,8 +126,7 @@ def revenue_over_time(fact: DataFrame) -> DataFrame:
         .otherwise(F.lit("total"))
     )
     return (
-        levels.unionByName(grand)
-        .withColumn("aggregation_level", level)
+        rows.withColumn("aggregation_level", level)
         .orderBy(
             F.col("trip_year").asc_nulls_last(),
             F.col("trip_month").asc_nulls_last(),
@@ -330,11 +331,13 @@ def price_distribution(fact: DataFrame) -> DataFrame:
     positive_rows = priced & (F.col("price_eur") > 0)
     positive = F.when(positive_rows, F.col("price_eur"))
     closed = closed_rows(fact)
-    measures = closed.groupBy("user_country").agg(
-        _trips().alias("total_trips"),
-        F.countDistinct(F.when(priced, F.col("trip_id"))).alias("trips_with_price"),
-        F.countDistinct(F.when(priced & (F.col("price_eur") == 0), F.col("trip_id"))).alias("trips_with_price_zero"),
-        F.countDistinct(F.when(positive_rows, F.col("trip_id"))).alias("trips_with_price_positive"),
+    trips = trips_where(closed, {
+        "total_trips": F.lit(True),
+        "trips_with_price": priced,
+        "trips_with_price_zero": priced & (F.col("price_eur") == 0),
+        "trips_with_price_positive": positive_rows,
+    }, "user_country")
+    measures = closed.groupBy(F.col("user_country").alias("_country")).agg(
         avg_round2(positive).alias("avg_price_eur"),
         round2(F.min(positive)).alias("min_price_eur"),
         round2(F.max(positive)).alias("max_price_eur"),
@@ -342,7 +345,8 @@ def price_distribution(fact: DataFrame) -> DataFrame:
     )
     median = _median_eur(closed.filter(positive_rows), "user_country", F.col("price_eur"))
     return (
-        measures.join(median, measures["user_country"].eqNullSafe(median["_m_group"]), "left")
+        trips.join(measures, F.col("user_country").eqNullSafe(F.col("_country")))
+        .join(median, F.col("user_country").eqNullSafe(F.col("_m_group")), "left")
         .select(
             "user_country",
             "total_trips",

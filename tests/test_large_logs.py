@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestack.operators import history
-from ridestack.plans import core, corrections, profiling, raw, staging
+from ridestack.plans import core, corrections, profiling, raw, reports, staging
+from ridestack.plans.store import Buckets
 from ridestack.plans.warehouse import Warehouse, append_versions, load_initial
 from ridestack.schemas import LANDING_LINES
 from ridestack.sources.tables import PARSED_TABLES
@@ -140,3 +141,19 @@ def test_only_known_values_come_back_from_a_lookup(spark, trip_log):
     found = history.grouped_point_in_time_join(trips, drivers, "id", "driver", "driver_id", "start_at", {"state": "driver_state"})
     assert "Inner" in _plan(found)
     assert {tuple(r) for r in found.groupBy("driver_state").count().collect()} == {(None, 1980), ("on", 20)}
+
+
+def test_reports_count_stored_trips_in_place(spark, tmp_path, no_broadcast):
+    # Two priced events for each of 100 trips, on two days.
+    fact = spark.range(200).select(
+        F.expr("string(id % 100)").alias("trip_id"), F.expr("date_add(DATE'2021-09-30', int(id % 2))").alias("start_day"), F.lit("x").alias("reason"),
+        F.lit("ES").alias("user_country"), *(F.lit(1).cast("decimal(18,2)").alias(c) for c in ("price", "price_eur")),
+        *(F.lit(1.0).alias(c) for c in ("effective_trip_duration_minutes", "waiting_time_minutes")))
+    stored = Warehouse(spark, str(tmp_path)).store.replace("fact_trips", fact, Buckets(4, "trip_id"))
+    found = [reports.business_overview(stored), reports.revenue_over_time(stored), reports.price_distribution(stored)]
+    for report in found:
+        assert not [line for line in _plan(report).splitlines() if "Exchange" in line and "trip_id" in line]
+    overview, periods, prices = (df.collect() for df in found)
+    assert (overview[0]["total_trips"], overview[0]["valid_trips"], prices[0]["trips_with_price_positive"], prices[0]["trips_with_price_zero"]) == (100, 100, 100, 0)
+    assert [(r["aggregation_level"], r["num_trips"], int(r["total_revenue_eur"])) for r in periods] == [
+        ("daily", 50, 100), ("monthly", 50, 100), ("daily", 50, 100), ("monthly", 50, 100), ("yearly", 100, 200), ("total", 100, 200)]

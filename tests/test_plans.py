@@ -48,7 +48,9 @@ def test_priced_filter_reaches_the_fact_scan(spark, sf0001):
 def test_compaction_windows_share_one_shuffle(spark, sf0001):
     raw = catalog.raw_trips(spark, sf0001)
     plan = _plan(staging.staging_trips(raw))
-    assert plan.count("Exchange hashpartitioning(id") == 1
+    assert plan.count("Exchange hashpartitioning(id") == 0  # the stored rows of a trip lie together
+    scattered = _plan(staging.staging_trips(raw.repartition(3)))
+    assert scattered.count("Exchange hashpartitioning(id") == 1
 
 
 def test_report_scans_read_only_needed_columns(spark, sf0001):
